@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(18, 2)
-ZERO = F.lit(0).cast(MONEY)
+def zero() -> Column:
+    return F.lit(0).cast(MONEY)
 
 
 def money(c: Column) -> Column:
@@ -16,7 +17,7 @@ def money(c: Column) -> Column:
 
 
 def money_or_zero(c: Column) -> Column:
-    return F.coalesce(c.cast(MONEY), ZERO)
+    return F.coalesce(c.cast(MONEY), zero())
 
 
 def sum_money(c: Column) -> Column:

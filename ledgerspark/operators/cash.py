@@ -20,12 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..functions.amounts import MONEY, ZERO, sum_money, sum_when
+from ..functions.amounts import MONEY, zero, sum_money, sum_when
 from ..functions.dates import add_months, as_date, month_end, month_start
 from .rows import one_row
 
 R, P = S.RECEIVABLE, S.PAYABLE
-_ALL = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _whole() -> Window:
+    return Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def _between(c: str, lo: dt.date, hi: dt.date) -> Column:
@@ -291,7 +294,7 @@ def daily_cash_series(balances: DataFrame, settlements: DataFrame, realized: Dat
     d = d.withColumn("_k", F.lit(0)).withColumn(
         "cut",
         F.coalesce(
-            F.max(F.when(F.col("r_rows") > 0, F.col("date"))).over(_ALL),
+            F.max(F.when(F.col("r_rows") > 0, F.col("date"))).over(_whole()),
             F.lit(ms - dt.timedelta(days=1)),
         ),
     )
@@ -367,8 +370,8 @@ def committed_monthly_series(installments: DataFrame, year: int = S.DEFAULT_YEAR
     m = _month_spine(installments.sparkSession, y0, 12).join(F.broadcast(per_month), "month", "left")
     m = m.select(
         "month",
-        F.coalesce("inflow", ZERO).alias("inflow"),
-        F.coalesce("outflow", ZERO).alias("outflow"),
+        F.coalesce("inflow", zero()).alias("inflow"),
+        F.coalesce("outflow", zero()).alias("outflow"),
     ).withColumn("net", (F.col("inflow") - F.col("outflow")).cast(MONEY))
     w = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return m.withColumn("running_net", F.sum("net").over(w).cast(MONEY))

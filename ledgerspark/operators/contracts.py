@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..functions.amounts import MONEY, ZERO, money
+from ..functions.amounts import MONEY, zero, money
 from ..functions.dates import as_date, parse_date
 from .revenue import typed_sales
 
@@ -89,7 +89,7 @@ def contract_renewal_terms(backfilled: DataFrame, metrics: DataFrame) -> DataFra
         F.coalesce("months_billed", F.lit(0)).cast("int").alias("months_billed"),
         F.coalesce("recurring", F.lit(False)).alias("recurring"),
         "last_sale",
-        F.coalesce("renewal_base", ZERO).alias("renewal_base"),
+        F.coalesce("renewal_base", zero()).alias("renewal_base"),
         F.coalesce(F.col("last_sale") > F.col("next_due_date"), F.lit(False)).alias("sale_after_due"),
         start.alias("renewal_start"),
     )
@@ -136,7 +136,7 @@ def renewal_gap_detection(eligible: DataFrame, customer_unpaid: DataFrame) -> Da
     )
     u = customer_unpaid.select(F.col("customer_id").alias("_c"), F.col("month").alias("_m"), F.col("unpaid").alias("_u"))
     j = months.join(u, (months["customer_id"] == u["_c"]) & (months["month"] == u["_m"]), "left")
-    j = j.withColumn("u", F.coalesce(F.col("_u"), ZERO))
+    j = j.withColumn("u", F.coalesce(F.col("_u"), zero()))
     w = Window.partitionBy("id").orderBy("month")
     j = j.withColumn("prev", F.lag("u").over(w))
     drop = (F.col("month") >= F.col("renewal_start")) & (F.col("u") < F.col("prev") - F.col("renewal_base") / 2)

@@ -22,11 +22,35 @@ INSTALLMENT_COLUMNS = [
 DATE_COLUMNS = ["due_date", "accrual_date", "paid_date"]
 
 
+COMPLETENESS_FIELDS = [
+    "description", "status", "due_date", "accrual_date", "paid_date", "total", "paid", "unpaid",
+    "composition", "composition.gross", "value", "categories", "cost_centers",
+]
+
+
+def completeness(party: str):
+    """Number of landed fields that are filled: breaks ties between versions stamped alike."""
+    fields = COMPLETENESS_FIELDS + [party, f"{party}.id", f"{party}.name"]
+    return sum(F.when(F.col(f).isNotNull(), 1).otherwise(0) for f in fields)
+
+
+TIE_FIELDS = [
+    "total", "paid", "unpaid", "composition.gross", "value", "status", "due_date", "accrual_date",
+    "paid_date", "description",
+]
+
+
+def tie_break(raw_fields=TIE_FIELDS):
+    """Landed values, compared field by field (largest first), as the last version tie-break."""
+    return F.struct(*[F.col(f).alias(f"t{i}") for i, f in enumerate(raw_fields)])
+
+
 def type_installments(raw: DataFrame, kind: str) -> DataFrame:
     """Row-level typing of one landed side, every version kept.
 
     ``kind`` is ``RECEITA`` for receivables (party = customer) or ``DESPESA``
-    for payables (party = supplier).
+    for payables (party = supplier). ``completeness`` counts filled landed
+    fields, used only to order versions with equal timestamps.
     """
     party = "customer" if kind == S.RECEIVABLE else "supplier"
     name = F.trim(F.col(f"{party}.name"))
@@ -49,12 +73,15 @@ def type_installments(raw: DataFrame, kind: str) -> DataFrame:
         "categories",
         "cost_centers",
         count_elements(F.col("categories")).alias("category_count"),
+        completeness(party).alias("completeness"),
+        tie_break().alias("tie_break"),
     )
 
 
 def current_installments(typed: DataFrame) -> DataFrame:
-    """Newest version per (kind, id)."""
-    return first_per_key(typed, ["kind", "id"], version_order())
+    """Newest version per (kind, id); among equal timestamps the most complete one."""
+    ties = [F.col(f"tie_break.t{i}").desc_nulls_last() for i in range(len(TIE_FIELDS))]
+    return first_per_key(typed, ["kind", "id"], version_order() + [F.col("completeness").desc()] + ties)
 
 
 def overdue_flag(as_of: dt.date, exempt=S.OVERDUE_EXEMPT_STATUSES):

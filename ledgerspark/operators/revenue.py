@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..functions.amounts import MONEY, ZERO, sum_money, sum_when
+from ..functions.amounts import MONEY, zero, sum_money, sum_when
 from ..functions.dates import month_end, month_start, parse_date
 from .cash import _between, _month_spine
 from .rows import one_row
@@ -43,7 +43,7 @@ def recurring_revenue(sales: DataFrame, installments: DataFrame,
         F.when(F.col("clients") > 0, F.col("mrr").cast("double") / F.col("clients")).otherwise(0.0).alias(
             "ticket"
         ),
-        F.greatest(F.col("_acc") - F.col("mrr"), ZERO).cast(MONEY).alias("non_recurring"),
+        F.greatest(F.col("_acc") - F.col("mrr"), zero()).cast(MONEY).alias("non_recurring"),
     )
 
 

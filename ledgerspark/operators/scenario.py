@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..functions.amounts import MONEY, ZERO
+from ..functions.amounts import MONEY, zero
 from ..functions.dates import parse_date
 
 SCENARIO_COLUMNS = ["item", "id", "name", "type", "start_month", "end_month", "monthly_value", "renewal_active"]
@@ -109,7 +109,7 @@ def monthly_interval_sum(intervals: DataFrame, start: str, end: str, amount: Col
 def projection_series(scenario: DataFrame, year: int = S.DEFAULT_YEAR) -> DataFrame:
     """Monthly projected inflow (type exactly 'entrada') and outflow (any other type)."""
     p = projections_of(scenario)
-    v = F.coalesce(F.col("monthly_value"), ZERO)
+    v = F.coalesce(F.col("monthly_value"), zero())
     is_in = F.coalesce(F.col("type") == S.PROJECTION_INFLOW_TYPE, F.lit(False))
     inflow = monthly_interval_sum(p.where(is_in), "start_month", "end_month", v, year)
     outflow = monthly_interval_sum(p.where(~is_in), "start_month", "end_month", v, year)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..functions.amounts import ZERO, sum_money
+from ..functions.amounts import zero, sum_money
 from ..functions.dates import parse_date
 from ..functions.nested import first_field
 
@@ -26,7 +26,7 @@ def type_settlements(raw: DataFrame) -> DataFrame:
         event_type.alias("event_type"),
         F.coalesce(parse_date("paid_date"), parse_date("settlement_date")).alias("paid_date"),
         gross.alias("gross"),
-        F.coalesce(F.col("composition.net"), ZERO).cast("decimal(18,2)").alias("net"),
+        F.coalesce(F.col("composition.net"), zero()).cast("decimal(18,2)").alias("net"),
         F.when(event_type == S.PAYABLE, -gross).otherwise(gross).alias("signed_gross"),
         "created_at",
         "updated_at",
@@ -60,7 +60,7 @@ def realized_flow(settlements: DataFrame, installments: DataFrame) -> DataFrame:
     realized_net = (
         F.when(F.col("origin_kind") == S.RECEIVABLE, F.col("net"))
         .when(F.col("origin_kind") == S.PAYABLE, -F.col("net"))
-        .otherwise(ZERO)
+        .otherwise(zero())
     )
     return j.select(
         "id", "installment_id", "origin_kind", "origin_status",
@@ -90,7 +90,7 @@ def settlement_lookup_outcomes(candidates: DataFrame, settlements: DataFrame) ->
         "id",
         F.when(F.col("_n") > 0, "FOUND").otherwise("EMPTY").alias("outcome"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("settlements"),
-        F.coalesce(F.col("_g"), ZERO).cast("decimal(18,2)").alias("gross_total"),
+        F.coalesce(F.col("_g"), zero()).cast("decimal(18,2)").alias("gross_total"),
     )
     orphans = per_id.join(candidates, per_id["installment_id"] == candidates["id"], "left_anti").agg(
         F.lit(None).cast("string").alias("id"),

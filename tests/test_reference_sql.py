@@ -1,0 +1,22 @@
+"""Each report job agrees with its DuckDB statement on clean and on dirty tables."""
+
+import pytest
+
+from ledgerspark.plans import jobs, reports
+from ledgerspark.reference import reference_sql
+
+from .compare import assert_same_rows
+from .conftest import data_dir
+
+SQL = reference_sql()
+
+
+def job(name):
+    return getattr(reports, name, None) or getattr(jobs, name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, name, folder):
+    root = data_dir(folder)
+    assert_same_rows(job(name)(spark, root), root, SQL[name])
