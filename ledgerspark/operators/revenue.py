@@ -148,7 +148,7 @@ def customer_monthly_unpaid(installments: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_clients(installments: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_clients(installments: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per due month, exact row counts."""
     return (
         installments.where((F.col("kind") == R) & F.col("due_date").isNotNull())

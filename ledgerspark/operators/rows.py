@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def one_row(*parts: DataFrame) -> DataFrame:
     """Side-by-side columns of one-row DataFrames.
 
-    Each part becomes a scalar subquery returning a struct, so the parts are
-    evaluated as independent aggregates and no join is planned.
+    Each part becomes exactly one scalar subquery returning a struct; its
+    fields are expanded in a second projection, which the optimizer does not
+    merge into the first because that would duplicate the subquery. The parts
+    are independent aggregates and no join is planned.
     """
     spark = parts[0].sparkSession
-    cols = []
-    for p in parts:
-        s = p.select(F.struct(*p.columns).alias("_s")).scalar()
-        cols += [s[c].alias(c) for c in p.columns]
-    return spark.range(1).select(*cols)
+    structs = [
+        p.select(F.struct(*p.columns).alias("_s")).scalar().alias(f"_p{i}") for i, p in enumerate(parts)
+    ]
+    fields = [F.col(f"_p{i}.{c}").alias(c) for i, p in enumerate(parts) for c in p.columns]
+    return spark.range(1).select(*structs).select(*fields)

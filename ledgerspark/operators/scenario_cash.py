@@ -73,9 +73,11 @@ def scenario_daily_series(base: DataFrame, scenario: DataFrame, intervals: DataF
     ms, me = month_start(year, month), month_end(year, month)
     first = max(ms, as_of + dt.timedelta(days=1))
     k = max(0, (me - first).days + 1)
-    ex = month_extras(scenario, intervals, year).where(F.col("month") == F.lit(ms)).select(
+    extras = month_extras(scenario, intervals, year).where(F.col("month") == F.lit(ms)).select(
         F.struct(F.col("extra_in").cast("double").alias("i"), F.col("extra_out").cast("double").alias("o"))
     ).scalar()
+    base = base.select("*", extras.alias("_ex"))
+    ex = F.col("_ex")
     spread = (F.col("date") > F.lit(as_of)) & F.lit(k > 0) & ((ex["i"] != 0) | (ex["o"] != 0))
     add_in = F.when(spread, ex["i"] / F.lit(max(k, 1))).otherwise(F.lit(0.0))
     add_out = F.when(spread, ex["o"] / F.lit(max(k, 1))).otherwise(F.lit(0.0))

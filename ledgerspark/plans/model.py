@@ -13,6 +13,7 @@ from ..operators import installments as I
 from ..operators import pnl, revenue
 from ..operators import settlements as ST
 from ..operators.scenario import scenario_state
+from ..sources import storage
 from ..sources.feeds import Feeds
 
 
@@ -41,6 +42,24 @@ class FinanceModel:
     def realized(self) -> DataFrame:
         return ST.realized_flow(self.settlements, self.installments)
 
+    def materialize(self, scenario: bool = False) -> "FinanceModel":
+        """Checkpoint the current-state installments, settlements and realized flow.
+
+        Reports that combine many figures then scan three checkpointed tables
+        in the cluster's shared checkpoint folder instead of re-planning the
+        de-duplication and the settlement join inside every figure.
+        """
+        storage.shared_dir(self.spark)
+        self.__dict__["installments"] = self.installments.checkpoint(eager=True)
+        self.__dict__["settlements"] = self.settlements.checkpoint(eager=True)
+        for derived in ("realized", "shares", "renewal_intervals"):
+            self.__dict__.pop(derived, None)
+        self.__dict__["realized"] = self.realized.checkpoint(eager=True)
+        if scenario:
+            self.__dict__["scenario"] = self.scenario.checkpoint(eager=True)
+            self.__dict__["renewal_intervals"] = self.renewal_intervals.checkpoint(eager=True)
+        return self
+
     @property
     def balances(self) -> DataFrame:
         return self.feeds.account_balances

@@ -24,6 +24,11 @@ def _m(spark, root, as_of=AS_OF) -> FinanceModel:
     return FinanceModel(spark, root, as_of)
 
 
+def _mm(spark, root, as_of=AS_OF, scenario: bool = False) -> FinanceModel:
+    """Model with checkpointed base facts, for reports combining many figures."""
+    return FinanceModel(spark, root, as_of).materialize(scenario)
+
+
 # ---------------------------------------------------------------- ingest and facts
 
 def installment_ingest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -183,7 +188,7 @@ def year_anchor(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR) -> DataF
 
 def daily_cash_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
                       centers=(), categories=()) -> DataFrame:
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of)
     return cash.daily_cash_series(
         m.balances, m.settlements, m.realized, m.installments, as_of, year, month,
         flow_realized=filter_realized(m.realized, centers, categories),
@@ -193,7 +198,7 @@ def daily_cash_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, mo
 
 def monthly_cash_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR,
                         centers=(), categories=()) -> DataFrame:
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of)
     return cash.monthly_cash_series(
         m.balances, m.settlements, m.realized, m.installments, as_of, year,
         flow_realized=filter_realized(m.realized, centers, categories),
@@ -225,7 +230,7 @@ def expense_structure(spark: SparkSession, root: str, year=YEAR, month=MONTH,
 def cash_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
                  centers=(), categories=()) -> DataFrame:
     """The cash page's fourteen headline figures in one row."""
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of)
     inst = filter_installments(m.installments, centers, categories)
     real = filter_realized(m.realized, centers, categories)
     pos = cash.cash_position(m.balances, m.settlements).select("balance", "last_paid_date")
@@ -339,25 +344,25 @@ def projection_series(spark: SparkSession, root: str, year=YEAR) -> DataFrame:
 
 
 def scenario_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH) -> DataFrame:
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of, scenario=True)
     hyb = cash.hybrid_month_cash(m.installments, m.realized, as_of, year, month)
     run = cash.cash_runway(m.installments, m.balances, as_of)
     return SCC.scenario_summary(hyb, run, m.scenario, m.renewal_intervals, year, month)
 
 
 def scenario_outlook(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of, scenario=True)
     base = cash.four_month_outlook(m.installments, m.realized, as_of)
     return SCC.scenario_outlook(base, m.scenario, m.renewal_intervals, as_of)
 
 
 def scenario_monthly_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR) -> DataFrame:
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of, scenario=True)
     base = cash.monthly_cash_series(m.balances, m.settlements, m.realized, m.installments, as_of, year)
     return SCC.scenario_monthly_series(base, m.scenario, m.renewal_intervals, as_of, year)
 
 
 def scenario_daily_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH) -> DataFrame:
-    m = _m(spark, root, as_of)
+    m = _mm(spark, root, as_of, scenario=True)
     base = cash.daily_cash_series(m.balances, m.settlements, m.realized, m.installments, as_of, year, month)
     return SCC.scenario_daily_series(base, m.scenario, m.renewal_intervals, as_of, year, month)
