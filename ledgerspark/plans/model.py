@@ -43,21 +43,28 @@ class FinanceModel:
         return ST.realized_flow(self.settlements, self.installments)
 
     def materialize(self, scenario: bool = False) -> "FinanceModel":
-        """Checkpoint the current-state installments, settlements and realized flow.
+        """Write the current-state installments, settlements and realized flow once.
 
-        Reports that combine many figures then scan three checkpointed tables
-        in the cluster's shared checkpoint folder instead of re-planning the
-        de-duplication and the settlement join inside every figure.
+        They go to a fresh Parquet staging folder under the cluster's shared
+        folder and are read back, which cuts their lineage (an executor loss
+        re-reads the staged files instead of recomputing the de-duplication)
+        and lets every figure of a composite report scan them with column
+        pruning instead of re-planning the de-duplication and settlement join.
         """
-        storage.shared_dir(self.spark)
-        self.__dict__["installments"] = self.installments.checkpoint(eager=True)
-        self.__dict__["settlements"] = self.settlements.checkpoint(eager=True)
+        stage = storage.new_run_dir(self.spark, "stage")
+
+        def staged(name: str, df: DataFrame) -> DataFrame:
+            df.write.parquet(f"{stage}/{name}")
+            return self.spark.read.parquet(f"{stage}/{name}")
+
+        self.__dict__["installments"] = staged("installments", self.installments)
+        self.__dict__["settlements"] = staged("settlements", self.settlements)
         for derived in ("realized", "shares", "renewal_intervals"):
             self.__dict__.pop(derived, None)
-        self.__dict__["realized"] = self.realized.checkpoint(eager=True)
+        self.__dict__["realized"] = staged("realized", self.realized)
         if scenario:
-            self.__dict__["scenario"] = self.scenario.checkpoint(eager=True)
-            self.__dict__["renewal_intervals"] = self.renewal_intervals.checkpoint(eager=True)
+            self.__dict__["scenario"] = staged("scenario", self.scenario)
+            self.__dict__["renewal_intervals"] = staged("renewal_intervals", self.renewal_intervals)
         return self
 
     @property
