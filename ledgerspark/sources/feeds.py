@@ -39,3 +39,14 @@ class Feeds:
         if name in FEED_SCHEMAS:
             return read_feed(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_feed_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+    """The feed as a file stream: its folder of part files, or the single landed file."""
+    from . import storage
+
+    path = feed_path(root, name)
+    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if storage.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

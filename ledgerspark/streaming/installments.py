@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from .. import settings as S
 from ..operators.installments import type_installments
+from ..sources.feeds import read_feed_stream
 from ..sources.schemas import FEED_SCHEMAS
 from ..sources.state_table import CurrentStateTable
 
@@ -20,13 +21,7 @@ OUTPUT_COLUMNS = ["kind", "id", "status", "due_date", "paid_date", "updated_at",
 
 def installment_versions_stream(spark: SparkSession, landed_root: str, files_per_trigger: int = 1) -> DataFrame:
     def side(name, kind):
-        src = (
-            spark.readStream.schema(FEED_SCHEMAS[name])
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(landed_root)
-        )
-        return type_installments(src, kind)
+        return type_installments(read_feed_stream(spark, landed_root, name, files_per_trigger), kind)
 
     return side("receivables", S.RECEIVABLE).unionByName(side("payables", S.PAYABLE))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.settlements import type_settlements
 from ..sources import storage
-from ..sources.schemas import FEED_SCHEMAS
+from ..sources.feeds import read_feed_stream
 
 
 def daily_realized_aggregate(settlements_stream: DataFrame) -> DataFrame:
@@ -33,9 +33,7 @@ def daily_realized_aggregate(settlements_stream: DataFrame) -> DataFrame:
 
 def run_realized_stream(spark: SparkSession, landed_root: str, output_root: str, checkpoint: str) -> str:
     """Process everything landed so far; returns the folder of the latest snapshot."""
-    src = spark.readStream.schema(FEED_SCHEMAS["settlements"]).option("maxFilesPerTrigger", 1).option(
-        "pathGlobFilter", "settlements.parquet"
-    ).parquet(landed_root)
+    src = read_feed_stream(spark, landed_root, "settlements")
 
     def publish(batch: DataFrame, epoch: int) -> None:
         snap = f"{output_root}/snapshots/{epoch:020d}-{storage.unique_name()}"
