@@ -28,7 +28,7 @@ COMPLETENESS_FIELDS = [
 ]
 
 
-def completeness(party: str):
+def completeness(party: str = "party"):
     """Number of landed fields that are filled: breaks ties between versions stamped alike."""
     fields = COMPLETENESS_FIELDS + [party, f"{party}.id", f"{party}.name"]
     return sum(F.when(F.col(f).isNotNull(), 1).otherwise(0) for f in fields)
@@ -45,18 +45,25 @@ def tie_break(raw_fields=TIE_FIELDS):
     return F.struct(*[F.col(f).alias(f"t{i}") for i, f in enumerate(raw_fields)])
 
 
-def type_installments(raw: DataFrame, kind: str) -> DataFrame:
-    """Row-level typing of one landed side, every version kept.
+def version_keys() -> list:
+    ties = [F.col(f"tie_break.t{i}").desc_nulls_last() for i in range(len(TIE_FIELDS))]
+    return version_order() + [F.col("completeness").desc()] + ties
 
-    ``kind`` is ``RECEITA`` for receivables (party = customer) or ``DESPESA``
-    for payables (party = supplier). ``completeness`` counts filled landed
-    fields, used only to order versions with equal timestamps.
-    """
+
+def landed_side(raw: DataFrame, kind: str) -> DataFrame:
+    """Landed rows of one side with ``kind``, the party under one name and the version keys."""
     party = "customer" if kind == S.RECEIVABLE else "supplier"
-    name = F.trim(F.col(f"{party}.name"))
-    doc = F.coalesce(F.col("composition.gross"), F.col("value"), F.lit(0)).cast("decimal(18,2)")
     return raw.select(
-        F.lit(kind).alias("kind"),
+        F.lit(kind).alias("kind"), *[c for c in raw.columns if c != party], F.col(party).alias("party"),
+    ).select("*", completeness().alias("completeness"), tie_break().alias("tie_break"))
+
+
+def typed_columns() -> list:
+    """Typing of landed columns (after :func:`landed_side`) into the installment columns."""
+    name = F.trim(F.col("party.name"))
+    doc = F.coalesce(F.col("composition.gross"), F.col("value"), F.lit(0)).cast("decimal(18,2)")
+    return [
+        "kind",
         "id",
         "description",
         F.upper(F.trim("status")).alias("status"),
@@ -67,21 +74,30 @@ def type_installments(raw: DataFrame, kind: str) -> DataFrame:
         money_or_zero(F.col("paid")).alias("paid"),
         money_or_zero(F.col("unpaid")).alias("unpaid"),
         doc.alias("document_amount"),
-        (-doc if kind == S.PAYABLE else doc).alias("signed_document"),
-        F.col(f"{party}.id").alias("party_id"),
+        F.when(F.col("kind") == S.PAYABLE, -doc).otherwise(doc).alias("signed_document"),
+        F.col("party.id").alias("party_id"),
         F.when(name != "", name).alias("party_name"),
         "categories",
         "cost_centers",
         count_elements(F.col("categories")).alias("category_count"),
-        completeness(party).alias("completeness"),
-        tie_break().alias("tie_break"),
-    )
+        "completeness",
+        "tie_break",
+    ]
+
+
+def type_installments(raw: DataFrame, kind: str) -> DataFrame:
+    """Row-level typing of one landed side, every version kept.
+
+    ``kind`` is ``RECEITA`` for receivables (party = customer) or ``DESPESA``
+    for payables (party = supplier). ``completeness`` and ``tie_break`` keep
+    the landed-version ordering keys for later merges.
+    """
+    return landed_side(raw, kind).select(*typed_columns())
 
 
 def current_installments(typed: DataFrame) -> DataFrame:
     """Newest version per (kind, id); among equal timestamps the most complete one."""
-    ties = [F.col(f"tie_break.t{i}").desc_nulls_last() for i in range(len(TIE_FIELDS))]
-    return first_per_key(typed, ["kind", "id"], version_order() + [F.col("completeness").desc()] + ties)
+    return first_per_key(typed, ["kind", "id"], version_keys())
 
 
 def overdue_flag(as_of: dt.date, exempt=S.OVERDUE_EXEMPT_STATUSES):
@@ -94,14 +110,15 @@ def overdue_flag(as_of: dt.date, exempt=S.OVERDUE_EXEMPT_STATUSES):
 
 
 def installment_ingest(receivables: DataFrame, payables: DataFrame, as_of=S.DEFAULT_AS_OF) -> DataFrame:
-    """Current-state installments of both sides: typed, signed, one row per (kind, id)."""
+    """Current-state installments of both sides: typed, signed, one row per (kind, id).
+
+    Versions are ranked on the landed columns first and only the winners are
+    typed, so date parsing runs once per installment, after the shuffle.
+    """
     as_of = as_date(as_of)
-    typed = type_installments(receivables, S.RECEIVABLE).unionByName(
-        type_installments(payables, S.PAYABLE)
-    )
-    return current_installments(typed).select(
-        *INSTALLMENT_COLUMNS, overdue_flag(as_of).alias("overdue")
-    )
+    landed = landed_side(receivables, S.RECEIVABLE).unionByName(landed_side(payables, S.PAYABLE))
+    newest = first_per_key(landed, ["kind", "id"], version_keys())
+    return newest.select(*typed_columns()).select(*INSTALLMENT_COLUMNS, overdue_flag(as_of).alias("overdue"))
 
 
 def date_quality(receivables: DataFrame, payables: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from ..streaming import installments as stream_inst
 from ..streaming import realized as stream_real
 from . import reports, star_schema
 from .model import FinanceModel
+from .parallel import run_all
 
 AS_OF, YEAR, MONTH = S.DEFAULT_AS_OF, S.DEFAULT_YEAR, S.DEFAULT_MONTH
 
@@ -94,11 +95,13 @@ def realized_daily_stream(spark: SparkSession, root: str, work: str | None = Non
 
 
 def _materialize(spark, outputs: dict[str, DataFrame], out: str, page: str) -> DataFrame:
-    rows = []
-    for name, df in outputs.items():
+    def write(name: str, df: DataFrame) -> int:
         obs = Observation(f"{page}:{name}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{out}/{name}")
-        rows.append((page, name, int(obs.get["rows"]), f"{out}/{name}"))
+        return int(obs.get["rows"])
+
+    counts = run_all({name: (lambda n=name, d=df: write(n, d)) for name, df in outputs.items()})
+    rows = [(page, name, n, f"{out}/{name}") for name, n in counts.items()]
     return spark.createDataFrame(rows, "page string, name string, rows bigint, path string")
 
 

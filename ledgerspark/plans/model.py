@@ -57,8 +57,11 @@ class FinanceModel:
             df.write.parquet(f"{stage}/{name}")
             return self.spark.read.parquet(f"{stage}/{name}")
 
-        self.__dict__["installments"] = staged("installments", self.installments)
-        self.__dict__["settlements"] = staged("settlements", self.settlements)
+        from .parallel import run_all
+
+        base = run_all({"installments": lambda: staged("installments", self.installments),
+                        "settlements": lambda: staged("settlements", self.settlements)})
+        self.__dict__.update(base)
         for derived in ("realized", "shares", "renewal_intervals"):
             self.__dict__.pop(derived, None)
         self.__dict__["realized"] = staged("realized", self.realized)

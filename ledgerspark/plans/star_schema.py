@@ -18,6 +18,7 @@ from ..operators import dimensions as D
 from ..operators import installments as I
 from ..operators import settlements as ST
 from ..sources import pages, storage
+from .parallel import run_all
 from ..sources.feeds import Feeds
 from ..operators import contracts as C, pnl
 
@@ -74,8 +75,8 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
         "fact_committed_flow": I.committed_flow(installments),
         "fact_consolidated": I.consolidated_ledger(installments),
     }
-    for name in STAR_TABLES:
-        counts.append((name, _write(tables[name], f"{run_dir}/{name}", name)))
+    written = run_all({name: (lambda n=name: _write(tables[n], f"{run_dir}/{n}", n)) for name in STAR_TABLES})
+    counts.extend(written.items())
     return counts
 
 

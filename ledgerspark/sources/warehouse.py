@@ -52,10 +52,11 @@ def from_warehouse_rows(df: DataFrame, schema: StructType) -> DataFrame:
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], target: str,
                   jdbc_properties: dict | None = None) -> DataFrame:
     """Replace each non-empty table in ``target``; returns (name, rows_written, skipped)."""
-    report = []
-    for name, df in tables.items():
-        rows = _export_one(spark, name, df, target, jdbc_properties or {})
-        report.append((name, rows, rows == 0))
+    from ..plans.parallel import run_all
+
+    written = run_all({name: (lambda n=name, d=df: _export_one(spark, n, d, target, jdbc_properties or {}))
+                       for name, df in tables.items()})
+    report = [(name, rows, rows == 0) for name, rows in written.items()]
     return spark.createDataFrame(report, "name string, rows_written bigint, skipped boolean").select(
         "name", F.when(F.col("skipped"), F.lit(0)).otherwise(F.col("rows_written")).alias("rows_written"),
         "skipped",
