@@ -397,3 +397,25 @@ def four_month_outlook(installments: DataFrame, realized: DataFrame, as_of=S.DEF
 
 def month_window(as_of, year: int, month: int) -> tuple[dt.date, dt.date]:
     return month_start(year, month), month_end(year, month)
+
+
+AGING_BUCKETS = [(0, "not_due"), (30, "1-30"), (60, "31-60"), (90, "61-90")]
+
+
+def aging_buckets(installments: DataFrame, as_of=S.DEFAULT_AS_OF) -> DataFrame:
+    """Open items per side by days overdue at ``as_of``: not due, 1-30, 31-60, 61-90, 90+.
+
+    Open means status is not ACQUITTED (NULL status is open); items without a
+    due date form their own bucket.
+    """
+    as_of = as_date(as_of)
+    late = F.datediff(F.lit(as_of), F.col("due_date"))
+    bucket = F.when(F.col("due_date").isNull(), F.lit("no_due_date"))
+    for limit, label in AGING_BUCKETS:
+        bucket = bucket.when(late <= limit, F.lit(label))
+    bucket = bucket.otherwise(F.lit("90+"))
+    return (
+        installments.where(_open())
+        .groupBy("kind", bucket.alias("bucket"))
+        .agg(F.count(F.lit(1)).alias("installments"), F.sum("unpaid").cast(MONEY).alias("unpaid"))
+    )

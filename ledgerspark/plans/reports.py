@@ -366,3 +366,8 @@ def scenario_daily_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR
     m = _mm(spark, root, as_of, scenario=True)
     base = cash.daily_cash_series(m.balances, m.settlements, m.realized, m.installments, as_of, year, month)
     return SCC.scenario_daily_series(base, m.scenario, m.renewal_intervals, as_of, year, month)
+
+
+def aging_buckets(spark: SparkSession, root: str, as_of=AS_OF, centers=(), categories=()) -> DataFrame:
+    m = _m(spark, root, as_of)
+    return cash.aging_buckets(filter_installments(m.installments, centers, categories), as_of)

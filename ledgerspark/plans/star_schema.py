@@ -80,12 +80,38 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
     return counts
 
 
+def write_quality(spark: SparkSession, landed_root: str, run_dir: str) -> dict:
+    """Data-quality side outputs of a refresh, written beside the tables under ``_quality``.
+
+    - ``settlement_issues``: quarantine of settlements without origin or whose
+      own type disagrees with the origin side;
+    - ``date_quality``: per side, rows with unparsable non-empty date text;
+    - the number of contracts backfilled from sales.
+    """
+    f = Feeds(spark, landed_root)
+    installments = spark.read.parquet(f"{run_dir}/fact_receivables").unionByName(
+        spark.read.parquet(f"{run_dir}/fact_payables")
+    )
+    settlements = spark.read.parquet(f"{run_dir}/fact_settlements")
+    issues = ST.settlement_sign_check(ST.realized_flow(settlements, installments))
+    quarantined = _write(issues, f"{run_dir}/_quality/settlement_issues", "settlement_issues")
+    dq = I.date_quality(f.receivables, f.payables)
+    dq.write.parquet(f"{run_dir}/_quality/date_quality")
+    bad_dates = {r["kind"]: {c: int(r[c]) for c in I.DATE_COLUMNS}
+                 for r in spark.read.parquet(f"{run_dir}/_quality/date_quality").collect()}
+    backfilled = spark.read.parquet(f"{run_dir}/fact_contracts").join(
+        C.contract_backfill(f.contracts, f.contract_sales).where(F.col("source") == "SALES").select("id"), "id"
+    ).count()
+    return {"settlement_issues": quarantined, "unparsable_dates": bad_dates, "backfilled_contracts": backfilled}
+
+
 def refresh_star_schema(spark: SparkSession, landed_root: str, output_root: str, as_of=S.DEFAULT_AS_OF) -> DataFrame:
     """Build, publish and describe one refresh. Returns the manifest (name, rows, empty)."""
     started = time.time()
     run_id = storage.unique_name()
     run_dir = f"{output_root.rstrip('/')}/runs/{run_id}"
     counts = build_star_schema(spark, landed_root, run_dir, as_of)
+    quality = write_quality(spark, landed_root, run_dir)
     duration = round(time.time() - started, 3)
     manifest = {
         "run_id": run_id,
@@ -93,6 +119,7 @@ def refresh_star_schema(spark: SparkSession, landed_root: str, output_root: str,
         "duration_seconds": duration,
         "tables": [{"name": n, "rows": r, "empty": r == 0} for n, r in counts],
         "empty_tables": [n for n, r in counts if r == 0],
+        "quality": quality,
     }
     storage.write_json_atomic(spark, f"{run_dir}/manifest.json", manifest)
     storage.write_text_atomic(spark, f"{output_root.rstrip('/')}/CURRENT", run_id)
