@@ -29,6 +29,33 @@ class FinanceModel:
         self.root = root
         self.as_of = as_date(as_of)
         self.feeds = Feeds(spark, root)
+        self.mart = self._published_run(root)
+        if self.mart is not None:
+            self._load_mart(self.mart)
+
+    def _published_run(self, root: str) -> str | None:
+        """The current run folder when ``root`` is a published star schema, else None."""
+        if not storage.exists(self.spark, f"{root.rstrip('/')}/CURRENT"):
+            return None
+        run_id = storage.read_text(self.spark, f"{root.rstrip('/')}/CURRENT").strip()
+        return f"{root.rstrip('/')}/runs/{run_id}"
+
+    def _load_mart(self, run: str) -> None:
+        """Read the typed facts of a published star schema instead of re-ingesting feeds.
+
+        Overdue flags are recomputed for this model's ``as_of``; raw feeds the
+        mart does not hold (scenario edits, pages, tree) come from the same
+        published run's landed copies when present, else from ``root``.
+        """
+        from ..operators.installments import INSTALLMENT_COLUMNS, overdue_flag
+
+        read = self.spark.read.parquet
+        inst = read(f"{run}/fact_receivables").unionByName(read(f"{run}/fact_payables"))
+        self.__dict__["installments"] = inst.select(*INSTALLMENT_COLUMNS, overdue_flag(self.as_of).alias("overdue"))
+        self.__dict__["settlements"] = read(f"{run}/fact_settlements")
+        self.__dict__["category_dim"] = read(f"{run}/dim_category")
+        if storage.exists(self.spark, f"{run}/_landed"):
+            self.feeds = Feeds(self.spark, f"{run}/_landed")
 
     @cached_property
     def installments(self) -> DataFrame:
@@ -51,6 +78,8 @@ class FinanceModel:
         and lets every figure of a composite report scan them with column
         pruning instead of re-planning the de-duplication and settlement join.
         """
+        if self.mart is not None:
+            return self
         stage = storage.new_run_dir(self.spark, "stage")
 
         def staged(name: str, df: DataFrame) -> DataFrame:

@@ -30,8 +30,21 @@ STAR_TABLES = [
 ]
 
 
+# Facts are sorted by their business date within each file, so Parquet
+# row-group statistics let month and year filters skip most of a file.
+SORT_KEYS = {
+    "fact_receivables": "due_date", "fact_payables": "due_date", "fact_settlements": "paid_date",
+    "fact_realized_flow": "flow_date", "fact_committed_flow": "flow_date", "fact_consolidated": "due_date",
+}
+# Small fixed feeds the reports read beside the facts, copied into each run.
+LANDED_COPIES = ["account_balances", "scenario_changes", "contracts", "contract_sales", "categories",
+                 "pnl_tree", "cost_centers", "feed_pages", "transfers"]
+
+
 def _write(df: DataFrame, path: str, name: str) -> int:
     obs = Observation(name)
+    if name in SORT_KEYS:
+        df = df.sortWithinPartitions(SORT_KEYS[name])
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
     return int(obs.get["rows"])
 
@@ -77,6 +90,8 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
     }
     written = run_all({name: (lambda n=name: _write(tables[n], f"{run_dir}/{n}", n)) for name in STAR_TABLES})
     counts.extend(written.items())
+    run_all({name: (lambda n=name: getattr(f, n).write.parquet(f"{run_dir}/_landed/{n}.parquet"))
+             for name in LANDED_COPIES})
     return counts
 
 
