@@ -67,6 +67,6 @@ def _compose(name: str, files: dict[str, str]) -> str:
     return _expand_dates(body)
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     files = _files()
     return {name: _compose(name, files) for name in sorted(files) if not name.startswith("_")}

@@ -3,12 +3,12 @@
 import pytest
 
 from ledgerspark.plans import jobs, reports
-from ledgerspark.reference import reference_sql
+from ledgerspark.duckdb_sql import duckdb_statements
 
 from .compare import assert_same_rows
 from .conftest import data_dir
 
-SQL = reference_sql()
+SQL = duckdb_statements()
 
 
 def job(name):
@@ -17,6 +17,6 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_duckdb_statement(spark, name, folder):
     root = data_dir(folder)
     assert_same_rows(job(name)(spark, root), root, SQL[name])
