@@ -1,21 +1,25 @@
 """Current-state installment table that batches of landed versions are merged into.
 
-Layout under ``root``::
+Rows are spread over a fixed number of hash buckets of (kind, id). Layout
+under ``root``::
 
-    data/<uuid>/          one full Parquet snapshot per applied batch
-    _commits/<n>.json     {"version": n, "data": "data/<uuid>", "batch_id": ...}
+    data/<uuid>/bucket=<k>/   Parquet rows of bucket k written by one batch
+    _commits/<n>.json         {"version": n, "batch_id": ..., "buckets": {k: "data/<uuid>/bucket=<k>"}}
 
-A snapshot becomes visible only when its commit file is published (atomic
-rename), so a stop while writing leaves nothing half-applied; a rerun of a
-batch id that already has a commit is a no-op. Merging keeps, per
-(kind, id), the newest version by updated_at (NULL oldest) then created_at,
-which is associative and commutative: any split or order of batches gives the
-same final rows.
+A batch rewrites only the buckets its rows fall in (copy-on-write); the
+commit file maps every bucket to the folder holding its current rows, and
+becomes visible only when published by an atomic rename. A stop while writing
+leaves nothing half-applied, and a batch id that already has a commit is
+skipped. Merging keeps, per (kind, id), the newest version by updated_at
+(NULL oldest) then created_at, completeness and landed values, which is
+associative and commutative: any split or order of batches gives the same
+final rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..operators.installments import current_installments, type_installments
@@ -27,12 +31,18 @@ STATE_COLUMNS = [
     "signed_document", "party_id", "party_name", "categories", "cost_centers", "category_count",
     "completeness", "tie_break",
 ]
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(buckets: int):
+    return F.pmod(F.xxhash64("kind", "id"), F.lit(buckets)).cast("int")
 
 
 class CurrentStateTable:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.buckets = buckets
 
     def _commits(self) -> list[dict]:
         names = [n for n in storage.list_files(self.spark, f"{self.root}/_commits") if n.endswith(".json")]
@@ -42,26 +52,37 @@ class CurrentStateTable:
     def applied_batches(self) -> set[str]:
         return {c["batch_id"] for c in self._commits()}
 
+    def _read(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
+            return None
+        return self.spark.read.parquet(*[f"{self.root}/{p}" for p in paths]).select(*STATE_COLUMNS)
+
     def current(self) -> DataFrame | None:
         commits = self._commits()
         if not commits:
             return None
-        return self.spark.read.parquet(f"{self.root}/{commits[-1]['data']}")
+        return self._read(sorted(commits[-1]["buckets"].values()))
 
     def apply(self, typed_batch: DataFrame, batch_id: str) -> bool:
         """Merge a typed batch (``type_installments`` rows); False when already applied."""
         commits = self._commits()
         if batch_id in {c["batch_id"] for c in commits}:
             return False
-        batch = typed_batch.select(*STATE_COLUMNS)
-        cur = self.current()
-        merged = current_installments(batch if cur is None else cur.select(*STATE_COLUMNS).unionByName(batch))
+        buckets = dict(commits[-1]["buckets"]) if commits else {}
+        batch = typed_batch.select(*STATE_COLUMNS).withColumn("bucket", bucket_of(self.buckets))
+        touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
+        if not touched:
+            return False
+        stored = self._read([buckets[str(b)] for b in touched if str(b) in buckets])
+        merged = batch if stored is None else stored.withColumn("bucket", bucket_of(self.buckets)).unionByName(batch)
         data = f"data/{storage.unique_name()}"
-        merged.write.parquet(f"{self.root}/{data}")
+        current_installments(merged).repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{data}")
+        for b in touched:
+            buckets[str(b)] = f"{data}/bucket={b}"
         version = (commits[-1]["version"] + 1) if commits else 0
         storage.write_json_atomic(
             self.spark, f"{self.root}/_commits/{version:020d}.json",
-            {"version": version, "data": data, "batch_id": batch_id},
+            {"version": version, "batch_id": batch_id, "buckets": buckets},
         )
         return True
 

@@ -115,3 +115,18 @@ def test_warehouse_round_trip_and_skip_empty(spark):
     back = loaded["fact_receivables"]
     assert back.schema.simpleString() == tables["fact_receivables"].schema.simpleString()
     assert back.collect() == tables["fact_receivables"].collect()
+
+
+def test_small_batch_rewrites_only_its_bucket(spark):
+    root = land(spark, receivables=[installment(id=f"x{i}", total=i) for i in range(40)], payables=[])
+    f = Feeds(spark, root)
+    table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-"), buckets=8)
+    table.apply_landed(f.receivables, f.payables, "all")
+    before = table._commits()[-1]["buckets"]
+    late = land(spark, receivables=[installment(id="x3", total=99, updated=dt.datetime(2026, 1, 1))], payables=[])
+    table.apply_landed(Feeds(spark, late).receivables, f.payables, "one")
+    after = table._commits()[-1]["buckets"]
+    changed = [b for b in after if after[b] != before.get(b)]
+    assert len(changed) == 1
+    rows = {r.id: r.total for r in table.current().collect()}
+    assert len(rows) == 40 and float(rows["x3"]) == 99.0
