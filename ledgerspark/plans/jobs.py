@@ -19,7 +19,7 @@ from ..sources.feeds import Feeds
 from ..streaming import installments as stream_inst
 from ..streaming import realized as stream_real
 from . import reports, star_schema
-from .model import FinanceModel
+from .model import FinanceModel, prepare_session
 from .parallel import run_all
 
 AS_OF, YEAR, MONTH = S.DEFAULT_AS_OF, S.DEFAULT_YEAR, S.DEFAULT_MONTH
@@ -32,12 +32,14 @@ MART_TABLES = [
 
 def star_schema_refresh(spark: SparkSession, root: str, as_of=AS_OF, output_root: str | None = None) -> DataFrame:
     """Rebuild and publish the sixteen star-schema tables; returns (name, rows)."""
+    prepare_session(spark)
     out = output_root or storage.new_run_dir(spark, "star_schema")
     return star_schema.refresh_star_schema(spark, root, out, as_of).select("name", "rows")
 
 
 def run_manifest(spark: SparkSession, root: str, as_of=AS_OF, output_root: str | None = None) -> DataFrame:
     """Refresh, then read back the published manifest: (name, rows, empty)."""
+    prepare_session(spark)
     out = output_root or storage.new_run_dir(spark, "star_schema")
     star_schema.refresh_star_schema(spark, root, out, as_of)
     return star_schema.read_manifest(spark, out)
@@ -82,6 +84,7 @@ def scenario_state_upsert(spark: SparkSession, root: str, snapshot_root: str | N
 
 def installment_stream_current_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Stream landed installment versions into the current-state table; returns its rows."""
+    prepare_session(spark)
     work = work or storage.new_run_dir(spark, "installment_stream")
     table = stream_inst.run_installment_stream(spark, root, f"{work}/state", f"{work}/checkpoint")
     return stream_inst.current_state(table)

@@ -17,6 +17,17 @@ from ..sources import storage
 from ..sources.feeds import Feeds
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Session settings the report plans need.
+
+    Constraint propagation is switched off: the version-ranking expressions
+    reuse each landed column in several aliases, and inferring constraints
+    across them costs seconds of planning per report while adding nothing
+    these plans use (their filters and join keys are explicit).
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
+
+
 class FinanceModel:
     """Lazily composed DataFrames of one company's landed feeds at ``as_of``.
 
@@ -25,6 +36,7 @@ class FinanceModel:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of=S.DEFAULT_AS_OF):
+        prepare_session(spark)
         self.spark = spark
         self.root = root
         self.as_of = as_date(as_of)
