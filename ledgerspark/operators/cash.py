@@ -395,10 +395,6 @@ def four_month_outlook(installments: DataFrame, realized: DataFrame, as_of=S.DEF
     )
 
 
-def month_window(as_of, year: int, month: int) -> tuple[dt.date, dt.date]:
-    return month_start(year, month), month_end(year, month)
-
-
 AGING_BUCKETS = [(0, "not_due"), (30, "1-30"), (60, "31-60"), (90, "61-90")]
 
 
