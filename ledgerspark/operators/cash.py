@@ -79,43 +79,40 @@ def last_paid_scalar(settlements: DataFrame) -> Column:
 
 def hybrid_month_cash(installments: DataFrame, realized: DataFrame, as_of=S.DEFAULT_AS_OF,
                       year: int = S.DEFAULT_YEAR, month: int = S.DEFAULT_MONTH) -> DataFrame:
-    """Realized before ``as_of`` plus pending due from ``as_of``, within the month."""
+    """Realized before ``as_of`` plus pending due from ``as_of``, within the month.
+
+    One conditional aggregate over the union of realized and scheduled rows.
+    """
     as_of = as_date(as_of)
     ms, me = month_start(year, month), month_end(year, month)
     yesterday = as_of - dt.timedelta(days=1)
-    real = realized.where(_between("flow_date", ms, yesterday)).agg(
-        sum_when(F.col("origin_kind") == R, F.col("net")).alias("_ri"),
-        sum_when(F.col("origin_kind") == P, F.col("net")).alias("_ro"),
-    )
-    pend = installments.where(_pending() & _between("due_date", max(ms, as_of), me)).agg(
-        sum_when(F.col("kind") == R, F.col("unpaid")).alias("_pi"),
-        sum_when(F.col("kind") == P, F.col("unpaid")).alias("_po"),
-    )
-    r = one_row(real, pend)
-    inflow = (F.col("_ri") + F.col("_pi")).cast(MONEY)
-    outflow = (F.col("_ro") + F.col("_po")).cast(MONEY)
-    return r.select(inflow.alias("inflow"), outflow.alias("outflow")).select(
-        "inflow", "outflow", (F.col("inflow") - F.col("outflow")).cast(MONEY).alias("net")
+    real_window = _between("date", ms, yesterday)
+    pend_window = _pending() & _between("date", max(ms, as_of), me)
+    r = _flows(installments, realized).agg(
+        (_side_sum("R", R, real_window) + _side_sum("S", R, pend_window)).cast(MONEY).alias("inflow"),
+        (_side_sum("R", P, real_window) + _side_sum("S", P, pend_window)).cast(MONEY).alias("outflow"),
     )
+    return r.select("inflow", "outflow", (F.col("inflow") - F.col("outflow")).cast(MONEY).alias("net"))
 
 
 def _open_realized_overdue_wide(installments: DataFrame, realized: DataFrame, overdue_base: DataFrame,
                                 as_of, year, month) -> DataFrame:
     as_of = as_date(as_of)
     ms, me = month_start(year, month), month_end(year, month)
-    opened = installments.where(_open() & _between("due_date", as_of, me)).agg(
-        sum_when(F.col("kind") == R, F.col("unpaid")).alias("receivable_open"),
-        sum_when(F.col("kind") == P, F.col("unpaid")).alias("payable_open"),
-    )
-    real = realized.where(_between("flow_date", ms, me)).agg(
-        sum_when(F.col("origin_kind") == R, F.col("net")).alias("receivable_realized"),
-        sum_when(F.col("origin_kind") == P, F.col("net")).alias("payable_realized"),
+    overdue = overdue_base.select(
+        F.lit("U").alias("basis"), "kind", "status", F.col("due_date").alias("date"), F.col("unpaid").alias("amount")
     )
-    over = overdue_base.where(_open() & (F.col("due_date") < F.lit(as_of))).agg(
-        sum_when(F.col("kind") == R, F.col("unpaid")).alias("receivable_overdue"),
-        sum_when(F.col("kind") == P, F.col("unpaid")).alias("payable_overdue"),
+    open_window = _open() & _between("date", as_of, me)
+    past_due = _open() & (F.col("date") < F.lit(as_of))
+    month_window = _between("date", ms, me)
+    return _flows(installments, realized).unionByName(overdue).agg(
+        _side_sum("S", R, open_window).alias("receivable_open"),
+        _side_sum("S", P, open_window).alias("payable_open"),
+        _side_sum("R", R, month_window).alias("receivable_realized"),
+        _side_sum("R", P, month_window).alias("payable_realized"),
+        _side_sum("U", R, past_due).alias("receivable_overdue"),
+        _side_sum("U", P, past_due).alias("payable_overdue"),
     )
-    return one_row(opened, real, over)
 
 
 def open_realized_overdue(installments: DataFrame, realized: DataFrame, as_of=S.DEFAULT_AS_OF,
