@@ -116,19 +116,24 @@ def expense_structure(shares: DataFrame, realized: DataFrame, year: int = S.DEFA
                       month: int = S.DEFAULT_MONTH) -> DataFrame:
     """Month's payables (any status) as operating and non-operating expense, vs realized revenue.
 
-    ``shares`` is the output of ``pnl.pnl_shares``.
+    ``shares`` is the output of ``pnl.pnl_shares``. One conditional aggregate
+    over the payable shares and the realized revenue rows of the month.
     """
     ms, me = month_start(year, month), month_end(year, month)
-    pay = shares.where((F.col("kind") == P) & _between("due_date", ms, me))
-    op = F.coalesce(F.col("pnl_group").isin(list(S.OPERATING_EXPENSE_GROUPS)), F.lit(False))
-    exp = pay.agg(
-        F.coalesce(F.sum(F.when(op, F.col("share"))), F.lit(0)).cast("double").alias("operating"),
-        F.coalesce(F.sum(F.when(~op, F.col("share"))), F.lit(0)).cast("double").alias("non_operating"),
+    pay = shares.where((F.col("kind") == P) & _between("due_date", ms, me)).select(
+        F.lit("P").alias("_src"), "pnl_group", "share", F.lit(None).cast(MONEY).alias("_net")
+    )
+    rev = realized.where((F.col("origin_kind") == R) & _between("flow_date", ms, me)).select(
+        F.lit("R").alias("_src"), F.lit(None).cast("string").alias("pnl_group"),
+        F.lit(None).cast(pay.schema["share"].dataType).alias("share"), F.col("net").alias("_net"),
     )
-    rev = realized.where((F.col("origin_kind") == R) & _between("flow_date", ms, me)).agg(
-        sum_money(F.col("net")).alias("realized_revenue")
+    op = F.coalesce(F.col("pnl_group").isin(list(S.OPERATING_EXPENSE_GROUPS)), F.lit(False))
+    is_pay = F.col("_src") == "P"
+    r = pay.unionByName(rev).agg(
+        F.coalesce(F.sum(F.when(is_pay & op, F.col("share"))), F.lit(0)).cast("double").alias("operating"),
+        F.coalesce(F.sum(F.when(is_pay & ~op, F.col("share"))), F.lit(0)).cast("double").alias("non_operating"),
+        sum_money(F.col("_net")).alias("realized_revenue"),
     )
-    r = one_row(exp, rev)
     base = F.col("realized_revenue").cast("double")
     return r.select(
         "operating", "non_operating", "realized_revenue",
