@@ -11,7 +11,6 @@ from .. import settings as S
 from ..functions.amounts import MONEY, zero, sum_money, sum_when
 from ..functions.dates import month_end, month_start, parse_date
 from .cash import _between, _month_spine
-from .rows import one_row
 
 R, P = S.RECEIVABLE, S.PAYABLE
 
@@ -26,16 +25,22 @@ def typed_sales(sales: DataFrame) -> DataFrame:
 
 def recurring_revenue(sales: DataFrame, installments: DataFrame,
                       year: int = S.DEFAULT_YEAR, month: int = S.DEFAULT_MONTH) -> DataFrame:
-    """MRR, ARR, distinct paying client names, average ticket and non-recurring revenue."""
+    """MRR, ARR, distinct paying client names, average ticket and non-recurring revenue.
+
+    One aggregate over the month's sales and the receivables accrued in it.
+    """
     ms, me = month_start(year, month), month_end(year, month)
-    s = typed_sales(sales).where(_between("sale_date", ms, me)).agg(
-        sum_money(F.col("total")).alias("mrr"),
-        F.count_distinct("customer_name").alias("clients"),
+    s = typed_sales(sales).where(_between("sale_date", ms, me)).select(
+        F.lit("S").alias("_src"), F.col("total").alias("_v"), "customer_name"
+    )
+    acc = installments.where((F.col("kind") == R) & _between("accrual_date", ms, me)).select(
+        F.lit("A").alias("_src"), F.col("total").alias("_v"), F.lit(None).cast("string").alias("customer_name")
     )
-    accrued = installments.where((F.col("kind") == R) & _between("accrual_date", ms, me)).agg(
-        sum_money(F.col("total")).alias("_acc")
+    r = s.unionByName(acc).agg(
+        sum_when(F.col("_src") == "S", F.col("_v")).alias("mrr"),
+        F.count_distinct(F.when(F.col("_src") == "S", F.col("customer_name"))).alias("clients"),
+        sum_when(F.col("_src") == "A", F.col("_v")).alias("_acc"),
     )
-    r = one_row(s, accrued)
     return r.select(
         "mrr",
         (F.col("mrr") * 12).cast(MONEY).alias("arr"),
