@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import stored
+from ledgerspark.llm.staging import broadcast_if_small, stored
 
 BLOCK_CHARS = 4096
-BROADCAST_ROWS = 100_000
 KEY = ["doc_id", "n_chars", "hash"]
 
 
@@ -68,9 +67,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     hashed = texts.select("doc_id", F.char_length("text").alias("n_chars"), F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("text_sha256"))
     hashed = stored(hashed, "texts")
     shared = stored(hashed.groupBy("n_chars", "hash").agg(F.count("*").alias("n")).where("n > 1").select("n_chars", "hash"), "texts")
-    if shared.count() <= BROADCAST_ROWS:
-        shared = F.broadcast(shared)
-    candidates = texts.withColumns({"n_chars": F.char_length("text"), "hash": F.xxhash64("text")}).join(shared, ["n_chars", "hash"], "left_semi")
+    candidates = texts.withColumns({"n_chars": F.char_length("text"), "hash": F.xxhash64("text")}).join(broadcast_if_small(shared), ["n_chars", "hash"], "left_semi")
     identities = text_identities(candidates).distinct()
     rows = hashed.join(identities, KEY, "left")
     alone = F.col("name").isNull()
@@ -84,3 +81,10 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         F.coalesce(F.col("doc_id") == keep, F.lit(False)).alias("kept"),
         "text_sha256",
     )
+
+
+def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` without those whose text an earlier ``doc_id`` has."""
+    groups = exact_duplicates(documents)
+    dropped = stored(groups.where(F.col("doc_id") != F.col("keep_id")).select("doc_id"), "dropped")
+    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)

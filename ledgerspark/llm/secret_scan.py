@@ -177,6 +177,29 @@ def trigram_lookup(vocabulary: list[bytes]) -> np.ndarray:
     return table
 
 
+class SecretScanner:
+    """Finds the secrets of a batch of texts."""
+
+    def __init__(self, rules: tuple[SecretRule, ...]):
+        self.rules = rules
+        self._queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
+        self._searches = [re.compile(rule.pattern, rule.flags) for rule in rules]
+        self._vocabulary = sorted(set().union(*map(query_trigrams, self._queries)))
+        self._lookup = trigram_lookup(self._vocabulary)
+
+    def spans(self, texts: list[str]) -> list[list[dict]]:
+        """For each text its spans by start, then by the order of the rules."""
+        index = TrigramIndex(texts, self._vocabulary, self._lookup)
+        found: list[list[tuple]] = [[] for _ in texts]
+        for order, (rule, query, search) in enumerate(zip(self.rules, self._queries, self._searches)):
+            for i in index.candidates(query).tolist():
+                for match in search.finditer(texts[i]):
+                    a, b = match.span(rule.group)
+                    if b - a >= rule.min_chars:
+                        found[i].append((match.start(), order, match.end()))
+        return [[{"kind": self.rules[k].kind, "start": a, "end": b} for a, k, b in sorted(f)] for f in found]
+
+
 def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES) -> DataFrame:
     """``doc_id`` and ``spans`` for every document: kind, start and end in code points, end exclusive.
 
@@ -184,30 +207,49 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RU
     ordered by start, then by the order of the rules. A null or empty text has
     none. Repeated rows stay; other columns are not read.
     """
-    queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
-    vocabulary = sorted(set().union(*map(query_trigrams, queries)))
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = trigram_lookup(vocabulary)
-        searches = [re.compile(rule.pattern, rule.flags) for rule in rules]
+        scanner = SecretScanner(rules)
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            index = TrigramIndex(texts, vocabulary, lookup)
-            found: list[list[tuple]] = [[] for _ in texts]
-            for order, (rule, query, search) in enumerate(zip(rules, queries, searches)):
-                for i in index.candidates(query).tolist():
-                    for match in search.finditer(texts[i]):
-                        a, b = match.span(rule.group)
-                        if b - a >= rule.min_chars:
-                            found[i].append((match.start(), order, match.end()))
-            spans = [[{"kind": rules[k].kind, "start": a, "end": b} for a, k, b in sorted(f)] for f in found]
+            spans = scanner.spans([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array(spans, span)], ["doc_id", "spans"])
 
     key = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(scanned, f"doc_id {key}, spans {SPANS_TYPE}")
 
 
+def redact_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RULES) -> DataFrame:
+    """``documents`` with ``[kind]`` in place of each secret in ``text``, and ``n_chars``, if there, set anew.
+
+    Overlapping secrets become one mark, that of the first. Texts without
+    secrets, null ones included, stay as they are.
+    """
+
+    def redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = SecretScanner(rules)
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for i, spans in enumerate(scanner.spans([t or "" for t in texts])):
+                if spans:
+                    texts[i] = _masked(texts[i], spans)
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch.schema.field("text").type))
+
+    clean = documents.mapInArrow(redacted, documents.schema)
+    if "n_chars" not in documents.columns:
+        return clean
+    return clean.withColumn("n_chars", F.coalesce(F.char_length("text").cast(documents.schema["n_chars"].dataType), "n_chars"))
+
+
+def _masked(text: str, spans: list[dict]) -> str:
+    parts, end = [], 0
+    for span in spans:
+        if span["start"] >= end:
+            parts += [text[end : span["start"]], f"[{span['kind']}]"]
+        end = max(end, span["end"])
+    return "".join([*parts, text[end:]])
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))

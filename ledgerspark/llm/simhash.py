@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.staging import stored
+from ledgerspark.llm.staging import broadcast_if_small, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -186,3 +186,10 @@ def near_duplicate_report(documents: DataFrame) -> DataFrame:
     """As ``near_duplicates``, with the fingerprint as 16 hexadecimal digits."""
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return near_duplicates(documents).select("doc_id", digits, "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """The rows of ``documents`` with one document, that of the smallest ``doc_id``, of each group of near copies."""
+    groups = near_duplicates(documents, shingle_words, max_distance)
+    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "dropped")
+    return documents.join(broadcast_if_small(dropped), "doc_id", "left_anti").select(documents.columns)

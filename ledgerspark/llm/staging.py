@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.sources import storage
 
+BROADCAST_ROWS = 500_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet below ``spark.checkpoint.dir`` and read it back.
@@ -16,3 +19,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = storage.new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Marks a stored table of short rows for broadcasting if it has few; otherwise joins with it shuffle."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -158,3 +158,14 @@ def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return scores.select(
         "doc_id", (~learnable(F.col("doc_id"))).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``documents``, all columns included, that score below the threshold."""
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = model.scorer()
+        for batch in batches:
+            yield batch.filter(pa.array([score(text.as_py() or "") < threshold for text in batch.column("text")], pa.bool_()))
+
+    return documents.mapInArrow(clean, documents.schema)
