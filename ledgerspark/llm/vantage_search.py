@@ -24,7 +24,7 @@ SHARD_VECTORS = 32_768
 BLOCK_QUERIES = 2_048
 BLOCKS_PER_TASK = 16
 LEAF_VECTORS = 256
-PRUNING_FACTOR = 2.0
+PRUNING_FACTOR = 4.0
 
 
 class VantageTree:
