@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 # A business date is text starting with yyyy-MM-dd, optionally followed by
 # 'T' or a space and a time of day.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ].+)?$"
+DATE_TEXT_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}([T ]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+)
 
 
 def col(c: str | Column) -> Column:

@@ -13,12 +13,13 @@ inst_ranked AS (
     (CAST(description IS NOT NULL AS INT) + CAST(status IS NOT NULL AS INT) + CAST(due_date IS NOT NULL AS INT)
      + CAST(accrual_date IS NOT NULL AS INT) + CAST(paid_date IS NOT NULL AS INT) + CAST(total IS NOT NULL AS INT)
      + CAST(paid IS NOT NULL AS INT) + CAST(unpaid IS NOT NULL AS INT) + CAST(composition IS NOT NULL AS INT)
-     + CAST(composition.gross IS NOT NULL AS INT) + CAST(value IS NOT NULL AS INT) + CAST(categories IS NOT NULL AS INT)
-     + CAST(cost_centers IS NOT NULL AS INT) + CAST(party IS NOT NULL AS INT) + CAST(party_id IS NOT NULL AS INT)
-     + CAST(party_name IS NOT NULL AS INT)) DESC,
-    total DESC NULLS LAST, paid DESC NULLS LAST, unpaid DESC NULLS LAST, composition.gross DESC NULLS LAST,
-    value DESC NULLS LAST, status DESC NULLS LAST, due_date DESC NULLS LAST, accrual_date DESC NULLS LAST,
-    paid_date DESC NULLS LAST, description DESC NULLS LAST) AS rn
+     + CAST(value IS NOT NULL AS INT) + CAST(categories IS NOT NULL AS INT)
+     + CAST(cost_centers IS NOT NULL AS INT) + CAST(party IS NOT NULL AS INT)) DESC,
+    description DESC NULLS LAST, status DESC NULLS LAST, due_date DESC NULLS LAST, accrual_date DESC NULLS LAST,
+    paid_date DESC NULLS LAST, total DESC NULLS LAST, paid DESC NULLS LAST, unpaid DESC NULLS LAST,
+    composition.gross DESC NULLS LAST, composition.net DESC NULLS LAST, composition.discount DESC NULLS LAST,
+    composition.interest DESC NULLS LAST, composition.fine DESC NULLS LAST, value DESC NULLS LAST,
+    categories DESC NULLS LAST, cost_centers DESC NULLS LAST, party_id DESC NULLS LAST, party_name DESC NULLS LAST) AS rn
   FROM inst_raw
 ),
 inst AS (

@@ -79,14 +79,14 @@ def last_paid_scalar(settlements: DataFrame) -> Column:
 
 def hybrid_month_cash(installments: DataFrame, realized: DataFrame, as_of=S.DEFAULT_AS_OF,
                       year: int = S.DEFAULT_YEAR, month: int = S.DEFAULT_MONTH) -> DataFrame:
-    """Realized before ``as_of`` plus pending due from ``as_of``, within the month.
+    """Realized before ``as_of`` plus pending due from ``as_of``, both within the month.
 
     One conditional aggregate over the union of realized and scheduled rows.
     """
     as_of = as_date(as_of)
     ms, me = month_start(year, month), month_end(year, month)
     yesterday = as_of - dt.timedelta(days=1)
-    real_window = _between("date", ms, yesterday)
+    real_window = _between("date", ms, min(yesterday, me))
     pend_window = _pending() & _between("date", max(ms, as_of), me)
     r = _flows(installments, realized).agg(
         (_side_sum("R", R, real_window) + _side_sum("S", R, pend_window)).cast(MONEY).alias("inflow"),

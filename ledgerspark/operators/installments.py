@@ -22,32 +22,24 @@ INSTALLMENT_COLUMNS = [
 DATE_COLUMNS = ["due_date", "accrual_date", "paid_date"]
 
 
-COMPLETENESS_FIELDS = [
+LANDED_COLUMNS = [
     "description", "status", "due_date", "accrual_date", "paid_date", "total", "paid", "unpaid",
-    "composition", "composition.gross", "value", "categories", "cost_centers",
+    "composition", "value", "categories", "cost_centers", "party",
 ]
 
 
-def completeness(party: str = "party"):
-    """Number of landed fields that are filled: breaks ties between versions stamped alike."""
-    fields = COMPLETENESS_FIELDS + [party, f"{party}.id", f"{party}.name"]
-    return sum(F.when(F.col(f).isNotNull(), 1).otherwise(0) for f in fields)
+def completeness():
+    """Number of landed columns that are filled: breaks ties between versions stamped alike."""
+    return sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in LANDED_COLUMNS)
 
 
-TIE_FIELDS = [
-    "total", "paid", "unpaid", "composition.gross", "value", "status", "due_date", "accrual_date",
-    "paid_date", "description",
-]
-
-
-def tie_break(raw_fields=TIE_FIELDS):
-    """Landed values, compared field by field (largest first), as the last version tie-break."""
-    return F.struct(*[F.col(f).alias(f"t{i}") for i, f in enumerate(raw_fields)])
+def tie_break():
+    """All landed columns in table order: the greater value wins where versions are as complete."""
+    return F.struct(*LANDED_COLUMNS)
 
 
 def version_keys() -> list:
-    ties = [F.col(f"tie_break.t{i}").desc_nulls_last() for i in range(len(TIE_FIELDS))]
-    return version_order() + [F.col("completeness").desc()] + ties
+    return version_order() + [F.col("completeness").desc(), F.col("tie_break").desc()]
 
 
 def landed_side(raw: DataFrame, kind: str) -> DataFrame:

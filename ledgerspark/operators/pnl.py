@@ -34,7 +34,7 @@ def pnl_tree_flatten(pnl_tree: DataFrame) -> DataFrame:
 
 
 def category_dimension(categories: DataFrame, pnl_tree: DataFrame,
-                       fallback: dict[str, str] = S.SUBGROUP_ENTRY_FALLBACK) -> DataFrame:
+                       fallback: dict[str, str] | None = None) -> DataFrame:
     """Categories with statement group, subgroup and entry.
 
     A missing entry is filled with the smallest entry used by another category

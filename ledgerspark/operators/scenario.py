@@ -71,11 +71,12 @@ def projections_of(scenario: DataFrame) -> DataFrame:
 def projection_months(scenario: DataFrame) -> DataFrame:
     """One row per projection and covered month, with duration and total."""
     p = projections_of(scenario)
-    dur = (F.months_between("end_month", "start_month").cast("int") + 1)
+    first, last = F.trunc("start_month", "month"), F.trunc("end_month", "month")
+    dur = (F.months_between(last, first).cast("int") + 1)
     return p.select(
         F.col("id").alias("projection_id"), "type", "monthly_value",
         dur.alias("duration_months"),
-        F.explode(F.sequence("start_month", "end_month", F.expr("interval 1 month"))).alias("month"),
+        F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"),
     ).select(
         "projection_id", "month", F.date_format("month", "yyyy-MM").alias("year_month"), "type",
         "monthly_value", "duration_months",

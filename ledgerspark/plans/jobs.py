@@ -67,9 +67,13 @@ def mart_export(spark: SparkSession, root: str, as_of=AS_OF, target: str | None
     return warehouse.export_tables(spark, mart_tables(spark, root, as_of), target)
 
 
-def mart_load(spark: SparkSession, source: str) -> DataFrame:
-    """Load the report tables from a warehouse; (name, present, rows)."""
-    _, report = warehouse.load_tables(spark, source, MART_TABLES)
+def mart_load(spark: SparkSession, source: str, schemas: dict | None = None) -> DataFrame:
+    """Load the report tables from a warehouse; (name, present, rows).
+
+    A folder keeps the tables' schemas; a JDBC source needs them in ``schemas``,
+    as ``{name: df.schema}`` of :func:`mart_tables` gives them.
+    """
+    _, report = warehouse.load_tables(spark, source, MART_TABLES, schemas)
     return report
 
 
@@ -78,7 +82,7 @@ def scenario_state_upsert(spark: SparkSession, root: str, snapshot_root: str | N
     out = snapshot_root or storage.new_run_dir(spark, "scenario")
     snap = f"{out}/snapshots/{storage.unique_name()}"
     scenario_state(Feeds(spark, root).scenario_changes).write.parquet(snap)
-    storage.write_text_atomic(spark, f"{out}/_current", snap)
+    storage.publish(spark, f"{out}/_current", snap)
     return spark.read.parquet(snap)
 
 

@@ -47,17 +47,15 @@ class FinanceModel:
 
     def _published_run(self, root: str) -> str | None:
         """The current run folder when ``root`` is a published star schema, else None."""
-        if not storage.exists(self.spark, f"{root.rstrip('/')}/CURRENT"):
-            return None
-        run_id = storage.read_text(self.spark, f"{root.rstrip('/')}/CURRENT").strip()
-        return f"{root.rstrip('/')}/runs/{run_id}"
+        run_id = storage.read_published(self.spark, f"{root.rstrip('/')}/CURRENT")
+        return None if run_id is None else f"{root.rstrip('/')}/runs/{run_id}"
 
     def _load_mart(self, run: str) -> None:
         """Read the typed facts of a published star schema instead of re-ingesting feeds.
 
         Overdue flags are recomputed for this model's ``as_of``; raw feeds the
-        mart does not hold (scenario edits, pages, tree) come from the same
-        published run's landed copies when present, else from ``root``.
+        star schema does not hold come from the copies of the landed feeds in
+        the same run; one that is missing there raises an error.
         """
         from ..operators.installments import INSTALLMENT_COLUMNS, overdue_flag
 
@@ -66,8 +64,7 @@ class FinanceModel:
         self.__dict__["installments"] = inst.select(*INSTALLMENT_COLUMNS, overdue_flag(self.as_of).alias("overdue"))
         self.__dict__["settlements"] = read(f"{run}/fact_settlements")
         self.__dict__["category_dim"] = read(f"{run}/dim_category")
-        if storage.exists(self.spark, f"{run}/_landed"):
-            self.feeds = Feeds(self.spark, f"{run}/_landed")
+        self.feeds = Feeds(self.spark, f"{run}/_landed", required=True)
 
     @cached_property
     def installments(self) -> DataFrame:

@@ -36,9 +36,9 @@ SORT_KEYS = {
     "fact_receivables": "due_date", "fact_payables": "due_date", "fact_settlements": "paid_date",
     "fact_realized_flow": "flow_date", "fact_committed_flow": "flow_date", "fact_consolidated": "due_date",
 }
-# Small fixed feeds the reports read beside the facts, copied into each run.
+# Feeds that reports read as they landed, all versions included, copied into each run.
 LANDED_COPIES = ["account_balances", "scenario_changes", "contracts", "contract_sales", "categories",
-                 "pnl_tree", "cost_centers", "feed_pages", "transfers"]
+                 "pnl_tree", "cost_centers", "feed_pages", "transfers", "receivables", "payables", "settlements"]
 
 
 def _write(df: DataFrame, path: str, name: str) -> int:
@@ -137,13 +137,13 @@ def refresh_star_schema(spark: SparkSession, landed_root: str, output_root: str,
         "quality": quality,
     }
     storage.write_json_atomic(spark, f"{run_dir}/manifest.json", manifest)
-    storage.write_text_atomic(spark, f"{output_root.rstrip('/')}/CURRENT", run_id)
+    storage.publish(spark, f"{output_root.rstrip('/')}/CURRENT", run_id)
     return read_manifest(spark, output_root)
 
 
 def current_run_dir(spark: SparkSession, output_root: str) -> str | None:
-    run_id = storage.read_text(spark, f"{output_root.rstrip('/')}/CURRENT")
-    return None if run_id is None else f"{output_root.rstrip('/')}/runs/{run_id.strip()}"
+    run_id = storage.read_published(spark, f"{output_root.rstrip('/')}/CURRENT")
+    return None if run_id is None else f"{output_root.rstrip('/')}/runs/{run_id}"
 
 
 def read_manifest(spark: SparkSession, output_root: str) -> DataFrame:

@@ -18,11 +18,13 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_feed(spark: SparkSession, root: str, name: str, required: bool = False) -> DataFrame:
     schema = FEED_SCHEMAS[name]
     try:
         return spark.read.schema(schema).parquet(feed_path(root, name))
     except AnalysisException as exc:
+        if required:
+            raise
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return spark.createDataFrame([], schema)
         raise
@@ -31,13 +33,14 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Feeds:
     """Lazy accessor for the feeds of one landed root: ``Feeds(spark, root).receivables``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, required: bool = False):
         self.spark = spark
         self.root = root
+        self.required = required
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_SCHEMAS:
-            return read_feed(self.spark, self.root, name)
+            return read_feed(self.spark, self.root, name, self.required)
         raise AttributeError(name)
 
 

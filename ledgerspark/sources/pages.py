@@ -66,7 +66,7 @@ def _declared(v: Column, path: str) -> Column:
     as_text = F.try_variant_get(x, "$", "string")
     return (
         F.when(t.isin(*_INT_TYPES), F.try_variant_get(x, "$", "bigint"))
-        .when((t == "STRING") & as_text.rlike(r"^-?\d+$"), as_text.cast("bigint"))
+        .when((t == "STRING") & as_text.rlike(r"^-?\d+$"), as_text.try_cast("bigint"))
     )
 
 
@@ -143,12 +143,25 @@ def financial_accounts_dimension(pages: DataFrame) -> DataFrame:
     )
 
 
+# Quoted strings of either kind with their escapes, and what stands between them.
+_LITERAL_PARTS = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
+
+
 def literal_to_json(text: Column) -> Column:
-    """Rewrite Python-literal style text (single quotes, None/True/False) as JSON."""
-    t = F.regexp_replace(text, r"\bNone\b", "null")
-    t = F.regexp_replace(t, r"\bTrue\b", "true")
-    t = F.regexp_replace(t, r"\bFalse\b", "false")
-    return F.regexp_replace(t, "'", '"')
+    """Rewrite Python-literal style text (single quotes, None/True/False) as JSON.
+
+    Words are replaced outside quotes only. Text in double quotes, as literals
+    with an apostrophe have it, stays as it is.
+    """
+    def part(x: Column) -> Column:
+        inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), r"\\'", "'")
+        quoted = F.concat(F.lit('"'), F.regexp_replace(inner, r'(?<!\\)"', r'\\"'), F.lit('"'))
+        words = x
+        for literal, json_word in (("None", "null"), ("True", "true"), ("False", "false")):
+            words = F.regexp_replace(words, rf"\b{literal}\b", json_word)
+        return F.when(x.startswith("'") & (F.length(x) > 1), quoted).when(x.startswith('"'), x).otherwise(words)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_LITERAL_PARTS), F.lit(0)), part), "")
 
 
 def coerce_nested_items(text: Column) -> Column:

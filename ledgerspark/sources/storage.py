@@ -17,14 +17,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local session, as in tests), a fresh local
-    folder is created and set as the checkpoint directory.
+    A local session that names none gets a fresh local folder. On a cluster
+    each machine would see its own, so there the setting is required.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not d:
         d = sc.getCheckpointDir()
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="ledgerspark-")
         spark.conf.set("spark.checkpoint.dir", d)
     if not sc.getCheckpointDir():
@@ -86,7 +88,8 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+    return sorted(n for n in names if ".tmp-" not in n)
 
 
 def delete_own(spark: SparkSession, path: str) -> None:
@@ -95,6 +98,22 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def publish(spark: SparkSession, pointer: str, value: str) -> None:
+    """Make ``value`` what ``read_published`` gives for ``pointer``.
+
+    A pointer is a folder of numbered files of which the highest counts, so no
+    rename ever meets an existing target, which HDFS would refuse.
+    """
+    numbers = list_files(spark, pointer)
+    write_text_atomic(spark, f"{pointer}/{int(numbers[-1]) + 1 if numbers else 0:020d}", value)
+
+
+def read_published(spark: SparkSession, pointer: str) -> str | None:
+    """The latest published value, or None if there is none yet."""
+    numbers = list_files(spark, pointer)
+    return read_text(spark, f"{pointer}/{numbers[-1]}") if numbers else None
+
+
 def write_json_atomic(spark: SparkSession, path: str, obj) -> None:
     write_text_atomic(spark, path, json.dumps(obj, default=str, ensure_ascii=False))
 

@@ -14,6 +14,7 @@ An empty table is skipped and the warehouse keeps its previous rows.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def _export_one(spark, name, df, target, props) -> int:
         storage.delete_own(spark, f"{table_dir}/{version}")
         return 0
     storage.write_text_atomic(spark, f"{table_dir}/{version}/_schema.json", df.schema.json())
-    storage.write_text_atomic(spark, f"{table_dir}/_current", version)
+    storage.publish(spark, f"{table_dir}/_current", version)
     return rows
 
 
@@ -93,10 +94,12 @@ def load_table(spark: SparkSession, source: str, name: str, schema: StructType |
             raise ValueError("loading from JDBC needs the table schema")
         try:
             return from_warehouse_rows(spark.read.jdbc(source, name), schema)
-        except Exception:
-            return None
+        except Exception as error:
+            if re.search(r"(relation|table|object).*(not found|does not exist|doesn't exist)|no such table", str(error), re.IGNORECASE):
+                return None
+            raise
     table_dir = f"{source.rstrip('/')}/{name}"
-    version = storage.read_text(spark, f"{table_dir}/_current")
+    version = storage.read_published(spark, f"{table_dir}/_current")
     if version is None:
         return None
     path = f"{table_dir}/{version.strip()}"

@@ -38,7 +38,7 @@ def run_realized_stream(spark: SparkSession, landed_root: str, output_root: str,
     def publish(batch: DataFrame, epoch: int) -> None:
         snap = f"{output_root}/snapshots/{epoch:020d}-{storage.unique_name()}"
         batch.write.parquet(snap)
-        storage.write_text_atomic(spark, f"{output_root}/_current", snap)
+        storage.publish(spark, f"{output_root}/_current", snap)
 
     q = (
         daily_realized_aggregate(src)
@@ -49,9 +49,9 @@ def run_realized_stream(spark: SparkSession, landed_root: str, output_root: str,
         .start()
     )
     q.awaitTermination()
-    return storage.read_text(spark, f"{output_root}/_current")
+    return storage.read_published(spark, f"{output_root}/_current")
 
 
 def read_realized_daily(spark: SparkSession, output_root: str) -> DataFrame:
-    snap = storage.read_text(spark, f"{output_root}/_current")
+    snap = storage.read_published(spark, f"{output_root}/_current")
     return spark.read.parquet(snap.strip())
