@@ -108,7 +108,7 @@ def learnable(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 != 0
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 3000, max_unlabelled: int = 12000) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_unlabelled: int = 6000) -> ToxicityModel:
     """Fits the classifier on a bounded sample of the rows that may be learned from.
 
     At most ``max_toxic`` texts that ``labels`` mark as toxic and
