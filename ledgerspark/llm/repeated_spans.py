@@ -25,13 +25,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import broadcast_if_small, stored
+from ledgerspark.llm.staging import broadcast_if_small, stored, stored_at
 from ledgerspark.llm.suffix_sort import HashedText, sort_suffixes
+from ledgerspark.sources import storage
 
 LENGTH = 100
 GRAM = 24
 CHUNK = 1 << 20
 TILE = 1000
+SORTED_AT_ONCE = 20_000
 
 
 def segments(text: bytes, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
@@ -77,9 +79,11 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``documents`` has a unique long ``doc_id`` and ``bytes``.
     """
-    table = stored(_segment_table(documents), "segments")
+    path = storage.new_run_dir(documents.sparkSession, "segments")
+    table = stored_at(_segment_table(documents), path)
     shared = stored(table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "segments")
     table = stored(table.join(broadcast_if_small(shared), "anchor", "left_semi"), "segments")
+    storage.delete_own(documents.sparkSession, path)
     at = F.struct("doc_id", "start", "last", "place")
     kinds = stored(table.groupBy("anchor", "content").agg(F.min(at).alias("first"), F.count("*").alias("n")), "segments")
 
@@ -120,7 +124,13 @@ def _sorted_in_tiles(texts: DataFrame) -> DataFrame:
 
     def sorted_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _repeats(batch)
+            before = np.cumsum([0, *batch.column("rows").value_lengths().to_pylist()])
+            first = 0
+            while first < batch.num_rows:
+                # At least one group, and further ones while they are few enough rows together.
+                last = max(first + 1, int(np.searchsorted(before, before[first] + SORTED_AT_ONCE, "right")) - 1)
+                yield _repeats(batch.slice(first, last - first))
+                first = last
 
     return groups.select("tiles", "rows").mapInArrow(sorted_, "doc_id long, start int, end int, window binary")
 

@@ -15,10 +15,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 
     A lost executor then costs a reread, not the work before it.
     """
-    spark = df.sparkSession
-    path = storage.new_run_dir(spark, purpose)
+    return stored_at(df, storage.new_run_dir(df.sparkSession, purpose))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
