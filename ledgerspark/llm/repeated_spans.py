@@ -25,9 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import broadcast_if_small, stored, stored_at
+from ledgerspark.llm.staging import BROADCAST_ROWS, broadcast_if_small, intermediate_tables, small_batches, stored
 from ledgerspark.llm.suffix_sort import HashedText, sort_suffixes
-from ledgerspark.sources import storage
 
 LENGTH = 100
 GRAM = 24
@@ -64,7 +63,7 @@ def _segment_table(documents: DataFrame) -> DataFrame:
     names = ["anchor", "content", "start", "last", "place"]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "bytes"):
             tables = [segments(t.as_py()) for t in batch.column("bytes")]
             owner = np.repeat(np.arange(len(tables)), [len(t[0]) for t in tables])
             columns = [np.concatenate(c) for c in zip(*tables)] if tables else [np.zeros(0, np.int64)] * 5
@@ -79,28 +78,31 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``documents`` has a unique long ``doc_id`` and ``bytes``.
     """
-    path = storage.new_run_dir(documents.sparkSession, "segments")
-    table = stored_at(_segment_table(documents), path)
-    shared = stored(table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "segments")
-    table = stored(table.join(broadcast_if_small(shared), "anchor", "left_semi"), "segments")
-    storage.delete_own(documents.sparkSession, path)
-    at = F.struct("doc_id", "start", "last", "place")
-    kinds = stored(table.groupBy("anchor", "content").agg(F.min(at).alias("first"), F.count("*").alias("n")), "segments")
-
-    copies = table.join(kinds.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-    copies = copies.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-    whole = copies.select("doc_id", "start", (F.col("last") + LENGTH).alias("end"))
-
-    many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    tiles = F.ceil(F.col("kinds") / TILE).cast("int")
-    open_ = kinds.join(many, "anchor").select("anchor", "first.*", tiles.alias("tiles"))
-    wanted = stored(open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "last", "place", "tiles")).alias("segments")), "segments")
-    sorted_ = stored(_sorted_in_tiles(documents.join(broadcast_if_small(wanted), "doc_id")), "segments")
-
-    met = sorted_.where("window IS NOT NULL")
-    firsts = met.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = met.join(firsts, "window").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-    return whole.union(sorted_.where("window IS NULL").select("doc_id", "start", "end")).union(again.select("doc_id", "start", "end"))
+    with intermediate_tables(documents.sparkSession) as keep:
+        with intermediate_tables(documents.sparkSession) as keep_shortly:
+            table = keep_shortly(_segment_table(documents), "segments")
+            shared = keep_shortly(table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "segments")
+            table = keep(table.join(broadcast_if_small(shared), "anchor", "left_semi"), "segments")
+        at = F.struct("doc_id", "start", "last", "place")
+        kinds = keep(table.groupBy("anchor", "content").agg(F.min(at).alias("first"), F.count("*").alias("n")), "segments")
+
+        copies = table.join(kinds.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
+        copies = copies.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
+        whole = copies.select("doc_id", "start", (F.col("last") + LENGTH).alias("end"))
+
+        many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+        tiles = F.ceil(F.col("kinds") / TILE).cast("int")
+        open_ = keep(kinds.join(many, "anchor").select("anchor", "first.*", tiles.alias("tiles")), "segments")
+        wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "last", "place", "tiles")).alias("segments"))
+        # A row of ``wanted`` has a list of any length, so the segments count, not the rows.
+        wanted = F.broadcast(wanted) if open_.count() <= BROADCAST_ROWS else wanted
+        sorted_ = keep(_sorted_in_tiles(documents.join(wanted, "doc_id")), "segments")
+
+        met = sorted_.where("window IS NOT NULL")
+        firsts = met.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+        again = met.join(firsts, "window").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
+        within = sorted_.where("window IS NULL")
+        return stored(whole.union(within.select("doc_id", "start", "end")).union(again.select("doc_id", "start", "end")), "spans")
 
 
 def _sorted_in_tiles(texts: DataFrame) -> DataFrame:
@@ -109,13 +111,14 @@ def _sorted_in_tiles(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("anchor", pa.int64()), ("tiles", pa.int32()), ("doc_id", pa.int64()), ("start", pa.int32()), ("place", pa.int32()), ("text", pa.binary())])
         for batch in batches:
-            rows = []
-            for doc_id, raw, wanted in zip(batch.column("doc_id").to_pylist(), batch.column("bytes"), batch.column("segments").to_pylist()):
-                data = raw.as_py()
-                for s in wanted:
-                    text = data[s["start"] : s["last"] + LENGTH]
-                    rows.append({"anchor": s["anchor"], "tiles": s["tiles"], "doc_id": doc_id, "start": s["start"], "place": s["place"], "text": text})
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            segments_of = batch.column("segments")
+            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                data, wanted = batch.column("bytes")[i].as_py(), segments_of[i].values
+                for at in range(0, len(wanted), SORTED_AT_ONCE):
+                    anchor, start, last, place, tiles = wanted.slice(at, SORTED_AT_ONCE).flatten()
+                    text = pa.array([data[a : b + LENGTH] for a, b in zip(start.to_pylist(), last.to_pylist())], pa.binary())
+                    owner = pa.array(np.full(len(text), doc_id, np.int64))
+                    yield pa.RecordBatch.from_arrays([anchor, tiles, owner, start, place, text], schema=schema)
 
     pieces = texts.select("doc_id", "bytes", "segments").mapInArrow(cut, "anchor long, tiles int, doc_id long, start int, place int, text binary")
     tile = F.pmod(F.xxhash64("doc_id", "start"), F.col("tiles")).alias("tile")
@@ -187,7 +190,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("doc_id", pa.int64()), *((n, pa.int64()) for n in ("n_bytes", "n_removed", "n_spans")), ("kept", pa.binary())])
-        for batch in batches:
+        for batch in small_batches(batches, "bytes"):
             rows = []
             for doc_id, raw, found in zip(batch.column("doc_id").to_pylist(), batch.column("bytes"), batch.column("spans")):
                 data, parts, end, n = raw.as_py(), [], 0, 0
@@ -200,7 +203,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(left), "n_spans": n, "kept": left})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return texts.join(stored(spans, "spans"), "doc_id", "left").mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(spans, "doc_id", "left").mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:
