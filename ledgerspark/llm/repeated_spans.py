@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import BROADCAST_ROWS, broadcast_if_small, intermediate_tables, small_batches, stored
+from ledgerspark.llm.staging import intermediate_tables, light_slices, small_batches, stored
 from ledgerspark.llm.suffix_sort import HashedText, sort_suffixes
 
 LENGTH = 100
@@ -78,29 +78,29 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     ``documents`` has a unique long ``doc_id`` and ``bytes``.
     """
-    with intermediate_tables(documents.sparkSession) as keep:
-        with intermediate_tables(documents.sparkSession) as keep_shortly:
-            table = keep_shortly(_segment_table(documents), "segments")
-            shared = keep_shortly(table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "segments")
-            table = keep(table.join(broadcast_if_small(shared), "anchor", "left_semi"), "segments")
-        at = F.struct("doc_id", "start", "last", "place")
-        kinds = keep(table.groupBy("anchor", "content").agg(F.min(at).alias("first"), F.count("*").alias("n")), "segments")
-
-        copies = table.join(kinds.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-        copies = copies.where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
-        whole = copies.select("doc_id", "start", (F.col("last") + LENGTH).alias("end"))
-
-        many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-        tiles = F.ceil(F.col("kinds") / TILE).cast("int")
-        open_ = keep(kinds.join(many, "anchor").select("anchor", "first.*", tiles.alias("tiles")), "segments")
-        wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "last", "place", "tiles")).alias("segments"))
-        # A row of ``wanted`` has a list of any length, so the segments count, not the rows.
-        wanted = F.broadcast(wanted) if open_.count() <= BROADCAST_ROWS else wanted
-        sorted_ = keep(_sorted_in_tiles(documents.join(wanted, "doc_id")), "segments")
+    # Every table here grows with the corpus, so none is ever broadcast.
+    spark = documents.sparkSession
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))
+    with intermediate_tables(spark) as keep:
+        with intermediate_tables(spark) as keep_shortly:
+            with intermediate_tables(spark) as keep_first:
+                table = keep_first(_segment_table(documents), "segments")
+                shared = keep_first(table.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "segments")
+                table = keep_shortly(table.join(shared.hint("merge"), "anchor", "left_semi"), "segments")
+            at = F.struct("doc_id", "start", "last", "place")
+            kinds = keep_shortly(table.groupBy("anchor", "content").agg(F.min(at).alias("first"), F.count("*").alias("n")), "segments")
+            copied = kinds.where("n > 1").select("anchor", "content", "first")
+            copies = table.join(copied.hint("merge"), ["anchor", "content"]).where(later)
+            whole = keep(copies.select("doc_id", "start", (F.col("last") + LENGTH).alias("end")), "segments")
+            many = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+            tiles = F.ceil(F.col("kinds") / TILE).cast("int")
+            open_ = keep(kinds.join(many.hint("merge"), "anchor").select("anchor", "first.*", tiles.alias("tiles")), "segments")
 
+        wanted = open_.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "last", "place", "tiles")).alias("segments"))
+        sorted_ = keep(_sorted_in_tiles(documents.join(wanted.hint("merge"), "doc_id")), "segments")
         met = sorted_.where("window IS NOT NULL")
         firsts = met.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-        again = met.join(firsts, "window").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start")))
+        again = met.join(firsts.hint("merge"), "window").where(later)
         within = sorted_.where("window IS NULL")
         return stored(whole.union(within.select("doc_id", "start", "end")).union(again.select("doc_id", "start", "end")), "spans")
 
@@ -127,13 +127,8 @@ def _sorted_in_tiles(texts: DataFrame) -> DataFrame:
 
     def sorted_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            before = np.cumsum([0, *batch.column("rows").value_lengths().to_pylist()])
-            first = 0
-            while first < batch.num_rows:
-                # At least one group, and further ones while they are few enough rows together.
-                last = max(first + 1, int(np.searchsorted(before, before[first] + SORTED_AT_ONCE, "right")) - 1)
-                yield _repeats(batch.slice(first, last - first))
-                first = last
+            for some in light_slices(batch, np.asarray(batch.column("rows").value_lengths()), SORTED_AT_ONCE):
+                yield _repeats(some)
 
     return groups.select("tiles", "rows").mapInArrow(sorted_, "doc_id long, start int, end int, window binary")
 
@@ -203,7 +198,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 rows.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": len(data) - len(left), "n_spans": n, "kept": left})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return texts.join(spans.hint("merge"), "doc_id", "left").mapInArrow(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def repeat_report(documents: DataFrame) -> DataFrame:

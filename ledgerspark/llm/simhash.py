@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.components import connected_components
-from ledgerspark.llm.staging import broadcast_if_small, stored
+from ledgerspark.llm.staging import broadcast_if_small, light_slices, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -32,6 +32,7 @@ HASH_SEED = 42
 AGREEING_BLOCKS = 2
 TILE = 1024
 HASHES_AT_ONCE = 1 << 16
+WORDS_AT_ONCE = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -98,9 +99,11 @@ def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column("fingerprints")
-            a, b = bit_sliced_links(column.flatten().to_numpy(), np.asarray(column.value_lengths()), max_distance)
-            yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
+            sizes = np.asarray(batch.column("fingerprints").value_lengths()).astype(np.int64)
+            for some in light_slices(batch, sizes * -(-sizes // 64), WORDS_AT_ONCE):
+                column = some.column("fingerprints")
+                a, b = bit_sliced_links(column.flatten().to_numpy(), np.asarray(column.value_lengths()), max_distance)
+                yield pa.record_batch([pa.array(a), pa.array(b)], ["a", "b"])
 
     return groups.select("fingerprints").mapInArrow(linked, "a long, b long")
 

@@ -54,15 +54,21 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, st
             storage.delete_own(spark, path)
 
 
+def light_slices(batch: pa.RecordBatch, weights: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch whose rows weigh at most ``most`` together; a heavier row comes alone."""
+    ends = np.cumsum(np.concatenate([[0], weights]).astype(np.int64))
+    first = 0
+    while first < batch.num_rows:
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, "right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts in ``column`` have so many bytes together, or of one row."""
+    """The same rows in batches whose texts in ``column`` have at most so many bytes together."""
     for batch in batches:
-        ends = np.cumsum([0, *pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()])
-        first = 0
-        while first < batch.num_rows:
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + most_bytes, "right")) - 1)
-            yield batch.slice(first, last - first)
-            first = last
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
+        yield from light_slices(batch, sizes.to_numpy(zero_copy_only=False), most_bytes)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
