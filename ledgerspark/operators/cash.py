@@ -43,8 +43,12 @@ def _pending() -> Column:
     return F.col("status") == S.PENDING_STATUS
 
 
+def _signed(amount: str) -> Column:
+    return F.when(F.col("kind") == R, F.col(amount)).when(F.col("kind") == P, -F.col(amount))
+
+
 def _signed_unpaid() -> Column:
-    return F.when(F.col("kind") == R, F.col("unpaid")).when(F.col("kind") == P, -F.col("unpaid"))
+    return _signed("unpaid")
 
 
 def _cum(c: str, order: str) -> Column:
@@ -77,41 +81,48 @@ def last_paid_scalar(settlements: DataFrame) -> Column:
 # --------------------------------------------------------------------------- month figures
 
 
+def hybrid_sums(as_of: dt.date, year: int, month: int) -> list[Column]:
+    """Aggregates over :func:`_flows`: the month's inflow and outflow, realized then pending."""
+    ms, me = month_start(year, month), month_end(year, month)
+    real_window = _between("date", ms, min(as_of - dt.timedelta(days=1), me))
+    pend_window = _pending() & _between("date", max(ms, as_of), me)
+    return [
+        (_side_sum("R", kind, real_window) + _side_sum("S", kind, pend_window)).cast(MONEY).alias(name)
+        for kind, name in ((R, "inflow"), (P, "outflow"))
+    ]
+
+
 def hybrid_month_cash(installments: DataFrame, realized: DataFrame, as_of=S.DEFAULT_AS_OF,
                       year: int = S.DEFAULT_YEAR, month: int = S.DEFAULT_MONTH) -> DataFrame:
     """Realized before ``as_of`` plus pending due from ``as_of``, both within the month.
 
     One conditional aggregate over the union of realized and scheduled rows.
     """
-    as_of = as_date(as_of)
-    ms, me = month_start(year, month), month_end(year, month)
-    yesterday = as_of - dt.timedelta(days=1)
-    real_window = _between("date", ms, min(yesterday, me))
-    pend_window = _pending() & _between("date", max(ms, as_of), me)
-    r = _flows(installments, realized).agg(
-        (_side_sum("R", R, real_window) + _side_sum("S", R, pend_window)).cast(MONEY).alias("inflow"),
-        (_side_sum("R", P, real_window) + _side_sum("S", P, pend_window)).cast(MONEY).alias("outflow"),
-    )
+    r = _flows(installments, realized).agg(*hybrid_sums(as_date(as_of), year, month))
     return r.select("inflow", "outflow", (F.col("inflow") - F.col("outflow")).cast(MONEY).alias("net"))
 
 
+def open_realized_overdue_sums(as_of: dt.date, year: int, month: int, overdue_basis: str = "U") -> list[Column]:
+    """Aggregates over :func:`_flows`: per side open to month end, realized in the month, overdue."""
+    ms, me = month_start(year, month), month_end(year, month)
+    open_window = _open() & _between("date", as_of, me)
+    past_due = _open() & (F.col("date") < F.lit(as_of))
+    month_window = _between("date", ms, me)
+    sides = ((R, "receivable"), (P, "payable"))
+    return [
+        *[_side_sum("S", kind, open_window).alias(f"{side}_open") for kind, side in sides],
+        *[_side_sum("R", kind, month_window).alias(f"{side}_realized") for kind, side in sides],
+        *[_side_sum(overdue_basis, kind, past_due).alias(f"{side}_overdue") for kind, side in sides],
+    ]
+
+
 def _open_realized_overdue_wide(installments: DataFrame, realized: DataFrame, overdue_base: DataFrame,
                                 as_of, year, month) -> DataFrame:
-    as_of = as_date(as_of)
-    ms, me = month_start(year, month), month_end(year, month)
     overdue = overdue_base.select(
         F.lit("U").alias("basis"), "kind", "status", F.col("due_date").alias("date"), F.col("unpaid").alias("amount")
     )
-    open_window = _open() & _between("date", as_of, me)
-    past_due = _open() & (F.col("date") < F.lit(as_of))
-    month_window = _between("date", ms, me)
     return _flows(installments, realized).unionByName(overdue).agg(
-        _side_sum("S", R, open_window).alias("receivable_open"),
-        _side_sum("S", P, open_window).alias("payable_open"),
-        _side_sum("R", R, month_window).alias("receivable_realized"),
-        _side_sum("R", P, month_window).alias("payable_realized"),
-        _side_sum("U", R, past_due).alias("receivable_overdue"),
-        _side_sum("U", P, past_due).alias("payable_overdue"),
+        *open_realized_overdue_sums(as_date(as_of), year, month)
     )
 
 
@@ -240,14 +251,14 @@ def _month_spine(spark, first: dt.date, n: int) -> DataFrame:
     return spark.range(n).select(F.add_months(F.lit(first), F.col("id").cast("int")).alias("month"))
 
 
-def _flows(installments: DataFrame, realized: DataFrame) -> DataFrame:
+def _flows(installments: DataFrame, realized: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Realized and scheduled rows in one narrow shape for single-pass aggregation."""
     real = realized.select(
-        F.lit("R").alias("basis"), F.col("origin_kind").alias("kind"), F.lit(None).cast("string").alias("status"),
+        *carry, F.lit("R").alias("basis"), F.col("origin_kind").alias("kind"), F.lit(None).cast("string").alias("status"),
         F.col("flow_date").alias("date"), F.col("net").alias("amount"),
     )
     sched = installments.select(
-        F.lit("S").alias("basis"), "kind", "status", F.col("due_date").alias("date"),
+        *carry, F.lit("S").alias("basis"), "kind", "status", F.col("due_date").alias("date"),
         F.col("unpaid").alias("amount"),
     )
     return real.unionByName(sched)

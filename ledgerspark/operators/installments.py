@@ -176,3 +176,26 @@ def recent_installments(installments: DataFrame, as_of=S.DEFAULT_AS_OF, months:
     ).where(F.col("id").isNotNull())
     one = first_per_key(kept, ["id"], [F.when(F.col("kind") == S.RECEIVABLE, 0).otherwise(1)])
     return one.select("kind", "id", "status", "due_date", "paid_date", "total", "paid", "unpaid")
+
+
+def installment_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Installments that are new in ``after`` or whose status, due date or amounts moved.
+
+    Both inputs are current states as :func:`installment_ingest` gives them.
+    Adding ``unpaid_change`` to the unpaid total before gives the total after.
+    """
+    watched = ["status", "due_date", "total", "paid", "unpaid"]
+    old = before.select("kind", "id", F.struct(*watched).alias("old"))
+    j = after.select("kind", "id", F.struct(*watched).alias("new")).join(old, ["kind", "id"], "left")
+    is_new = F.col("old").isNull()
+
+    def change(amount: str):
+        return (F.col(f"new.{amount}") - F.coalesce(F.col(f"old.{amount}"), F.lit(0))).cast("decimal(18,2)")
+
+    return j.where(is_new | ~F.col("old").eqNullSafe(F.col("new"))).select(
+        "kind", "id",
+        F.when(is_new, "NEW").otherwise("CHANGED").alias("change"),
+        F.col("old.status").alias("old_status"), F.col("new.status").alias("new_status"),
+        F.col("old.due_date").alias("old_due_date"), F.col("new.due_date").alias("new_due_date"),
+        change("paid").alias("paid_change"), change("unpaid").alias("unpaid_change"),
+    )

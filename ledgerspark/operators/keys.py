@@ -20,3 +20,24 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def rank_by_amount(df: DataFrame, amount: str, rank: str) -> DataFrame:
+    """Adds ``rank``: 1 plus the number of rows with a larger ``amount``, which is never null.
+
+    Rows are counted per distinct amount, and amounts are ordered within bands
+    of like size only; the rows in higher bands come from the few band totals.
+    No task ever sorts the whole table, as one window over all rows would.
+    """
+    size = F.log1p(F.abs(F.col(amount).cast("double")))
+    band = F.floor(F.signum(F.col(amount).cast("double")) * size * 16)
+    amounts = df.groupBy(F.col(amount).alias("_a"), band.alias("_band")).agg(F.count(F.lit(1)).alias("_n"))
+    larger = Window.orderBy(F.col("_band").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = amounts.groupBy("_band").agg(F.sum("_n").alias("_t")).select(
+        F.col("_band").alias("_b"), F.coalesce(F.sum("_t").over(larger), F.lit(0)).alias("_above")
+    )
+    within = Window.partitionBy("_band").orderBy(F.col("_a").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = amounts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0))).join(
+        F.broadcast(bands), F.col("_band") == F.col("_b")
+    ).select("_a", (F.col("_above") + F.col("_before") + 1).alias(rank))
+    return df.join(ranked, F.col(amount) == F.col("_a")).drop("_a")

@@ -58,21 +58,21 @@ def category_dimension(categories: DataFrame, pnl_tree: DataFrame,
     )
 
 
-def pnl_shares(installments: DataFrame, category_dim: DataFrame) -> DataFrame:
+def pnl_shares(installments: DataFrame, category_dim: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Equal shares of ``total`` over category elements that have an id.
 
     ``share`` is the exact decimal quotient (sums of shares stay order
     independent); ``amount`` is its DOUBLE value. No such element gives one
-    unmapped row with the whole amount.
+    unmapped row with the whole amount. Columns named in ``carry`` are kept.
     """
     kept = F.filter("categories", lambda x: x["id"].isNotNull())
     n = F.coalesce(F.size(kept), F.lit(0))
     e = installments.select(
-        "kind", "id", "total", "due_date", "accrual_date", n.alias("_n"),
+        *carry, "kind", "id", "total", "due_date", "accrual_date", n.alias("_n"),
         F.posexplode_outer(kept).alias("_pos", "_cat"),
     )
     e = e.select(
-        "kind", "id", "due_date", "accrual_date",
+        *carry, "kind", "id", "due_date", "accrual_date",
         F.coalesce(F.col("_pos"), F.lit(0)).cast("int").alias("position"),
         F.col("_cat.id").alias("category_id"),
         (F.col("total") / F.greatest(F.col("_n"), F.lit(1))).alias("share"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import settings as S
@@ -117,6 +117,11 @@ def top_expense_categories(installments: DataFrame, year: int = S.DEFAULT_YEAR,
     )
 
 
+def is_operating() -> Column:
+    """True for shares in an operating expense group; unmapped shares are non-operating."""
+    return F.coalesce(F.col("pnl_group").isin(list(S.OPERATING_EXPENSE_GROUPS)), F.lit(False))
+
+
 def expense_structure(shares: DataFrame, realized: DataFrame, year: int = S.DEFAULT_YEAR,
                       month: int = S.DEFAULT_MONTH) -> DataFrame:
     """Month's payables (any status) as operating and non-operating expense, vs realized revenue.
@@ -132,7 +137,7 @@ def expense_structure(shares: DataFrame, realized: DataFrame, year: int = S.DEFA
         F.lit("R").alias("_src"), F.lit(None).cast("string").alias("pnl_group"),
         F.lit(None).cast(pay.schema["share"].dataType).alias("share"), F.col("net").alias("_net"),
     )
-    op = F.coalesce(F.col("pnl_group").isin(list(S.OPERATING_EXPENSE_GROUPS)), F.lit(False))
+    op = is_operating()
     is_pay = F.col("_src") == "P"
     r = pay.unionByName(rev).agg(
         F.coalesce(F.sum(F.when(is_pay & op, F.col("share"))), F.lit(0)).cast("double").alias("operating"),
@@ -168,3 +173,63 @@ def approx_monthly_clients(installments: DataFrame, rsd: float = 0.01) -> DataFr
             F.count(F.lit(1)).alias("installments"),
         )
     )
+
+
+def revenue_movement(sales: DataFrame) -> DataFrame:
+    """Each month's sales against the month before, split by what its customers did.
+
+    Sales are summed per customer and month first. Each active month then gives
+    one movement for itself and, when the customer is not active in the next
+    month, one loss there, so no customer list is ever compared with another.
+    Months without any sale between the first and the last are listed as well.
+    """
+    month = F.trunc("sale_date", "month")
+    per = (
+        typed_sales(sales).where(F.col("sale_date").isNotNull())
+        .groupBy("customer_id", month.alias("month")).agg(F.sum("total").alias("v"))
+    )
+    w = Window.partitionBy("customer_id").orderBy("month")
+    seen = per.select(
+        "month", "v", F.lag("month").over(w).alias("before"), F.lag("v").over(w).alias("v_before"),
+        F.lead("month").over(w).alias("after"),
+    )
+    next_month = F.add_months("month", 1)
+    stayed = F.col("before") == F.add_months("month", -1)
+    kind = F.when(F.col("before").isNull(), "new").when(~stayed, "returning").otherwise("kept")
+    none = F.lit(None).cast(per.schema["v"].dataType)
+    active = F.struct(F.col("month").alias("month"), kind.alias("kind"), F.col("v").alias("v"),
+                      F.when(stayed, F.col("v") - F.col("v_before")).alias("rise"))
+    lost = F.struct(next_month.alias("month"), F.lit("lost").alias("kind"), F.col("v").alias("v"), none.alias("rise"))
+    moves = seen.select(F.explode(
+        F.when(F.col("after").eqNullSafe(next_month), F.array(active)).otherwise(F.array(active, lost))
+    ).alias("m")).select("m.*")
+
+    def total(*kinds: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind").isin(*kinds), F.col("v"))), F.lit(0))
+
+    months = moves.groupBy("month").agg(
+        total("new", "returning", "kept").alias("revenue"),
+        F.count_if(F.col("kind") != "lost").alias("clients"),
+        total("new").alias("new_revenue"), total("returning").alias("returning_revenue"),
+        F.coalesce(F.sum(F.when(F.col("rise") > 0, F.col("rise"))), F.lit(0)).alias("expansion"),
+        F.coalesce(F.sum(F.when(F.col("rise") < 0, -F.col("rise"))), F.lit(0)).alias("contraction"),
+        total("lost").alias("churned_revenue"),
+        F.count_if(F.col("kind") == "new").alias("new_clients"),
+        F.count_if(F.col("kind") == "lost").alias("churned_clients"),
+    )
+    # From here on there is one row per month.
+    figures = [c for c in months.columns if c != "month"]
+    calendar = Window.orderBy("month")
+    last_sale = F.max(F.when(F.col("clients") > 0, F.col("month"))).over(
+        calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    listed = months.select("*", last_sale.alias("_last")).where(F.col("month") <= F.col("_last"))
+    until = F.coalesce(F.add_months(F.lead("month").over(calendar), -1), F.col("month"))
+    filled = listed.select("*", until.alias("_until")).select(
+        *figures, F.posexplode(F.sequence("month", "_until", F.expr("interval 1 month"))).alias("_gap", "month")
+    ).select("month", *[F.when(F.col("_gap") == 0, F.col(c)).otherwise(F.lit(0)).alias(c) for c in figures])
+    clients_before = F.lag("clients").over(calendar)
+    counts = ("clients", "new_clients", "churned_clients")
+    return filled.select(
+        "month", *[F.col(c).cast("bigint" if c in counts else MONEY).alias(c) for c in figures],
+        F.when(clients_before > 0, F.col("churned_clients") / clients_before * 100).alias("churn_pct"),
+    )

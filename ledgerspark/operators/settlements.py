@@ -124,3 +124,28 @@ def realized_monthly_by_side(realized: DataFrame) -> DataFrame:
             F.sum("net").cast("decimal(18,2)").alias("net"),
         )
     )
+
+
+def settlement_reconciliation(installments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Each installment's paid amount against the settlements landed for it.
+
+    Installments with nothing paid and no settlement are left out. Settlements
+    are summed per installment before the join, so one with very many of them
+    costs no more than any other.
+    """
+    per_id = settlements.groupBy(F.col("installment_id").alias("_sid")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("gross").alias("_gross"), F.max("paid_date").alias("last_paid_date")
+    )
+    settled = F.coalesce(F.col("_gross"), zero()).cast("decimal(18,2)")
+    j = installments.select("kind", "id", "paid").join(per_id, F.col("id") == F.col("_sid"), "left").where(
+        (F.col("paid") != 0) | F.col("_n").isNotNull()
+    )
+    return j.select(
+        "kind", "id", "paid",
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("settlements"),
+        settled.alias("settled"),
+        (F.col("paid") - settled).cast("decimal(18,2)").alias("difference"),
+        "last_paid_date",
+        F.when(F.col("_n").isNull(), "MISSING").when(settled == F.col("paid"), "MATCHED")
+        .when(settled < F.col("paid"), "UNDER").otherwise("OVER").alias("result"),
+    )

@@ -18,7 +18,7 @@ from ..sources import storage, warehouse
 from ..sources.feeds import Feeds
 from ..streaming import installments as stream_inst
 from ..streaming import realized as stream_real
-from . import reports, star_schema
+from . import baseline, raw_layer, reports, star_schema
 from .model import FinanceModel, prepare_session
 from .parallel import run_all
 
@@ -45,6 +45,18 @@ def run_manifest(spark: SparkSession, root: str, as_of=AS_OF, output_root: str |
     return star_schema.read_manifest(spark, out)
 
 
+def raw_layer_refresh(spark: SparkSession, root: str, as_of=AS_OF, output_root: str | None = None) -> DataFrame:
+    """Write the flat raw tables of every extracted feed; returns (name, rows)."""
+    return raw_layer.write_raw_layer(spark, root, output_root or storage.new_run_dir(spark, "raw_layer"), as_of)
+
+
+def kpi_baseline(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
+                 output_root: str | None = None) -> DataFrame:
+    """Record the headline figures of all pages and report those that changed since the last record."""
+    out = output_root or storage.new_run_dir(spark, "baseline")
+    return baseline.record_baseline(spark, root, out, as_of=as_of, year=year, month=month)
+
+
 def mart_tables(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, DataFrame]:
     """The eight tables the reports read, as exported to the warehouse."""
     m = FinanceModel(spark, root, as_of)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import settings as S
 from ..functions.dates import as_date
@@ -12,9 +14,11 @@ from ..operators import contracts as C
 from ..operators import installments as I
 from ..operators import pnl, revenue
 from ..operators import settlements as ST
+from ..operators.filters import filter_installments, filter_realized
 from ..operators.scenario import scenario_state
 from ..sources import storage
 from ..sources.feeds import Feeds
+from .parallel import run_all
 
 
 def prepare_session(spark: SparkSession) -> None:
@@ -28,6 +32,34 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
+def daily_installments(installments: DataFrame) -> DataFrame:
+    """Unpaid amounts per side, status and due day."""
+    return installments.groupBy("kind", "status", "due_date").agg(F.sum("unpaid").alias("unpaid"))
+
+
+def daily_realized(realized: DataFrame) -> DataFrame:
+    """Net settlements per origin side and payment day."""
+    return realized.groupBy("origin_kind", "flow_date").agg(
+        F.sum("net").alias("net"), F.sum("realized_net").alias("realized_net"))
+
+
+@dataclass
+class DailyFlows:
+    """Daily sums of all flows, of the selected flows, and the scenario where one is asked for."""
+
+    installments: DataFrame
+    realized: DataFrame
+    flow_installments: DataFrame
+    flow_realized: DataFrame
+    scenario: DataFrame | None = None
+    renewal_intervals: DataFrame | None = None
+
+    @property
+    def settlements(self) -> DataFrame:
+        """Payment days of all settlements, those without an installment included."""
+        return self.realized.select(F.col("flow_date").alias("paid_date"))
+
+
 class FinanceModel:
     """Lazily composed DataFrames of one company's landed feeds at ``as_of``.
 
@@ -78,35 +110,28 @@ class FinanceModel:
     def realized(self) -> DataFrame:
         return ST.realized_flow(self.settlements, self.installments)
 
-    def materialize(self, scenario: bool = False) -> "FinanceModel":
-        """Write the current-state installments, settlements and realized flow once.
+    def by_day(self, scenario: bool = False, centers=(), categories=()) -> "DailyFlows":
+        """The flows that composite cash reports need, summed per day and written once.
 
-        They go to a fresh Parquet staging folder under the cluster's shared
-        folder and are read back, which cuts their lineage (an executor loss
-        re-reads the staged files instead of recomputing the de-duplication)
-        and lets every figure of a composite report scan them with column
-        pruning instead of re-planning the de-duplication and settlement join.
+        A composite report takes a dozen figures from the same flows. They are
+        reduced to a few rows per calendar day first, whose size does not grow
+        with the number of installments, and every figure then reads those.
         """
-        if self.mart is not None:
-            return self
-        stage = storage.new_run_dir(self.spark, "stage")
+        stage = storage.new_run_dir(self.spark, "daily_flows")
+        tables = {"installments": daily_installments(self.installments), "realized": daily_realized(self.realized)}
+        if centers or categories:
+            tables["flow_installments"] = daily_installments(
+                filter_installments(self.installments, centers, categories))
+            tables["flow_realized"] = daily_realized(filter_realized(self.realized, centers, categories))
+        if scenario:
+            tables |= {"scenario": self.scenario, "renewal_intervals": self.renewal_intervals}
 
         def staged(name: str, df: DataFrame) -> DataFrame:
             df.write.parquet(f"{stage}/{name}")
             return self.spark.read.parquet(f"{stage}/{name}")
 
-        from .parallel import run_all
-
-        base = run_all({"installments": lambda: staged("installments", self.installments),
-                        "settlements": lambda: staged("settlements", self.settlements)})
-        self.__dict__.update(base)
-        for derived in ("realized", "shares", "renewal_intervals"):
-            self.__dict__.pop(derived, None)
-        self.__dict__["realized"] = staged("realized", self.realized)
-        if scenario:
-            self.__dict__["scenario"] = staged("scenario", self.scenario)
-            self.__dict__["renewal_intervals"] = staged("renewal_intervals", self.renewal_intervals)
-        return self
+        written = run_all({name: (lambda n=name, d=df: staged(n, d)) for name, df in tables.items()})
+        return DailyFlows(**{"flow_installments": written["installments"], "flow_realized": written["realized"]} | written)
 
     @property
     def balances(self) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cash, contracts as C, dimensions as D, installments as I
+from ..operators import cash, collection, company_cash, contracts as C, dimensions as D, installments as I
 from ..operators import pnl, revenue, scenario as SC, scenario_cash as SCC, settlements as ST
 from ..operators.filters import filter_installments, filter_realized, filtered_items
 from ..operators.rows import one_row
@@ -24,11 +24,6 @@ def _m(spark, root, as_of=AS_OF) -> FinanceModel:
     return FinanceModel(spark, root, as_of)
 
 
-def _mm(spark, root, as_of=AS_OF, scenario: bool = False) -> FinanceModel:
-    """Model with checkpointed base facts, for reports combining many figures."""
-    return FinanceModel(spark, root, as_of).materialize(scenario)
-
-
 # ---------------------------------------------------------------- ingest and facts
 
 def installment_ingest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -188,21 +183,21 @@ def year_anchor(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR) -> DataF
 
 def daily_cash_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
                       centers=(), categories=()) -> DataFrame:
-    m = _mm(spark, root, as_of)
+    m = _m(spark, root, as_of)
+    d = m.by_day(centers=centers, categories=categories)
     return cash.daily_cash_series(
-        m.balances, m.settlements, m.realized, m.installments, as_of, year, month,
-        flow_realized=filter_realized(m.realized, centers, categories),
-        flow_installments=filter_installments(m.installments, centers, categories),
+        m.balances, d.settlements, d.realized, d.installments, as_of, year, month,
+        flow_realized=d.flow_realized, flow_installments=d.flow_installments,
     )
 
 
 def monthly_cash_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR,
                         centers=(), categories=()) -> DataFrame:
-    m = _mm(spark, root, as_of)
+    m = _m(spark, root, as_of)
+    d = m.by_day(centers=centers, categories=categories)
     return cash.monthly_cash_series(
-        m.balances, m.settlements, m.realized, m.installments, as_of, year,
-        flow_realized=filter_realized(m.realized, centers, categories),
-        flow_installments=filter_installments(m.installments, centers, categories),
+        m.balances, d.settlements, d.realized, d.installments, as_of, year,
+        flow_realized=d.flow_realized, flow_installments=d.flow_installments,
     )
 
 
@@ -230,16 +225,16 @@ def expense_structure(spark: SparkSession, root: str, year=YEAR, month=MONTH,
 def cash_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
                  centers=(), categories=()) -> DataFrame:
     """The cash page's fourteen headline figures in one row."""
-    m = _mm(spark, root, as_of)
-    inst = filter_installments(m.installments, centers, categories)
-    real = filter_realized(m.realized, centers, categories)
-    pos = cash.cash_position(m.balances, m.settlements).select("balance", "last_paid_date")
-    hyb = cash.hybrid_month_cash(inst, real, as_of, year, month)
-    oro = cash._open_realized_overdue_wide(inst, real, m.installments, as_of, year, month)
-    exp = revenue.expense_structure(pnl.pnl_shares(inst, m.category_dim), real, year, month).select(
+    m = _m(spark, root, as_of)
+    d = m.by_day(centers=centers, categories=categories)
+    shares = pnl.pnl_shares(filter_installments(m.installments, centers, categories), m.category_dim)
+    pos = cash.cash_position(m.balances, d.settlements).select("balance", "last_paid_date")
+    hyb = cash.hybrid_month_cash(d.flow_installments, d.flow_realized, as_of, year, month)
+    oro = cash._open_realized_overdue_wide(d.flow_installments, d.flow_realized, d.installments, as_of, year, month)
+    exp = revenue.expense_structure(shares, d.flow_realized, year, month).select(
         F.col("operating").alias("operating_expense"), F.col("non_operating").alias("non_operating_expense")
     )
-    run = cash.cash_runway(m.installments, m.balances, as_of).select("runway_days")
+    run = cash.cash_runway(d.installments, m.balances, as_of).select("runway_days")
     return one_row(pos, hyb, oro, exp, run).select(
         "balance", "last_paid_date", "inflow", "outflow", "net",
         "receivable_open", "payable_open", "receivable_realized", "payable_realized",
@@ -344,30 +339,60 @@ def projection_series(spark: SparkSession, root: str, year=YEAR) -> DataFrame:
 
 
 def scenario_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH) -> DataFrame:
-    m = _mm(spark, root, as_of, scenario=True)
-    hyb = cash.hybrid_month_cash(m.installments, m.realized, as_of, year, month)
-    run = cash.cash_runway(m.installments, m.balances, as_of)
-    return SCC.scenario_summary(hyb, run, m.scenario, m.renewal_intervals, year, month)
+    m = _m(spark, root, as_of)
+    d = m.by_day(scenario=True)
+    hyb = cash.hybrid_month_cash(d.installments, d.realized, as_of, year, month)
+    run = cash.cash_runway(d.installments, m.balances, as_of)
+    return SCC.scenario_summary(hyb, run, d.scenario, d.renewal_intervals, year, month)
 
 
 def scenario_outlook(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = _mm(spark, root, as_of, scenario=True)
-    base = cash.four_month_outlook(m.installments, m.realized, as_of)
-    return SCC.scenario_outlook(base, m.scenario, m.renewal_intervals, as_of)
+    m = _m(spark, root, as_of)
+    d = m.by_day(scenario=True)
+    base = cash.four_month_outlook(d.installments, d.realized, as_of)
+    return SCC.scenario_outlook(base, d.scenario, d.renewal_intervals, as_of)
 
 
 def scenario_monthly_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR) -> DataFrame:
-    m = _mm(spark, root, as_of, scenario=True)
-    base = cash.monthly_cash_series(m.balances, m.settlements, m.realized, m.installments, as_of, year)
-    return SCC.scenario_monthly_series(base, m.scenario, m.renewal_intervals, as_of, year)
+    m = _m(spark, root, as_of)
+    d = m.by_day(scenario=True)
+    base = cash.monthly_cash_series(m.balances, d.settlements, d.realized, d.installments, as_of, year)
+    return SCC.scenario_monthly_series(base, d.scenario, d.renewal_intervals, as_of, year)
 
 
 def scenario_daily_series(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH) -> DataFrame:
-    m = _mm(spark, root, as_of, scenario=True)
-    base = cash.daily_cash_series(m.balances, m.settlements, m.realized, m.installments, as_of, year, month)
-    return SCC.scenario_daily_series(base, m.scenario, m.renewal_intervals, as_of, year, month)
+    m = _m(spark, root, as_of)
+    d = m.by_day(scenario=True)
+    base = cash.daily_cash_series(m.balances, d.settlements, d.realized, d.installments, as_of, year, month)
+    return SCC.scenario_daily_series(base, d.scenario, d.renewal_intervals, as_of, year, month)
 
 
 def aging_buckets(spark: SparkSession, root: str, as_of=AS_OF, centers=(), categories=()) -> DataFrame:
     m = _m(spark, root, as_of)
     return cash.aging_buckets(filter_installments(m.installments, centers, categories), as_of)
+
+
+def customer_aging(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    return collection.customer_aging(_m(spark, root, as_of).installments, as_of)
+
+
+def delay_adjusted_forecast(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    m = _m(spark, root, as_of)
+    return collection.delay_adjusted_forecast(m.installments, m.balances, as_of)
+
+
+def revenue_movement(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_movement(_m(spark, root).feeds.contract_sales)
+
+
+def settlement_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    m = _m(spark, root)
+    return ST.settlement_reconciliation(m.installments, m.settlements)
+
+
+def cash_summary_by_company(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH) -> DataFrame:
+    m = _m(spark, root, as_of)
+    return company_cash.cash_summary_by_company(
+        m.installments, m.realized, m.feeds.installment_companies, m.feeds.company_accounts,
+        m.category_dim, as_of, year, month,
+    )

@@ -38,7 +38,8 @@ SORT_KEYS = {
 }
 # Feeds that reports read as they landed, all versions included, copied into each run.
 LANDED_COPIES = ["account_balances", "scenario_changes", "contracts", "contract_sales", "categories",
-                 "pnl_tree", "cost_centers", "feed_pages", "transfers", "receivables", "payables", "settlements"]
+                 "pnl_tree", "cost_centers", "feed_pages", "transfers", "receivables", "payables", "settlements",
+                 "installment_companies", "company_accounts"]
 
 
 def _write(df: DataFrame, path: str, name: str) -> int:

@@ -131,4 +131,6 @@ FEED_SCHEMAS: dict[str, StructType] = {
         ("renewal_active", BooleanType()),
         ("contract_id", StringType()),
     ),
+    "installment_companies": _s(("installment_id", StringType()), ("company_id", LongType())),
+    "company_accounts": _s(("account_id", StringType()), ("company_id", LongType()), ("balance", MONEY)),
 }

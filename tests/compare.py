@@ -13,6 +13,7 @@ from pyspark.sql import Row
 TABLES = [
     "receivables", "payables", "settlements", "contract_sales", "contracts", "transfers", "feed_pages",
     "categories", "pnl_tree", "cost_centers", "account_balances", "scenario_changes",
+    "installment_companies", "company_accounts",
 ]
 
 
