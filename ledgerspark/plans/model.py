@@ -95,6 +95,7 @@ class FinanceModel:
         inst = read(f"{run}/fact_receivables").unionByName(read(f"{run}/fact_payables"))
         self.__dict__["installments"] = inst.select(*INSTALLMENT_COLUMNS, overdue_flag(self.as_of).alias("overdue"))
         self.__dict__["settlements"] = read(f"{run}/fact_settlements")
+        self.__dict__["realized"] = read(f"{run}/fact_realized_flow")
         self.__dict__["category_dim"] = read(f"{run}/dim_category")
         self.feeds = Feeds(self.spark, f"{run}/_landed", required=True)
 

@@ -67,7 +67,7 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
     set_path = f"{stage}/settlements"
     ST.settlement_ingest(f.settlements).write.parquet(set_path)
     settlements = spark.read.parquet(set_path)
-    realized = ST.realized_flow(settlements, installments).select(*ST.REALIZED_COLUMNS)
+    realized = ST.realized_flow(settlements, installments)
     terms = C.contract_renewal_terms(
         C.contract_backfill(f.contracts, f.contract_sales, as_of), C.contract_sales_metrics(f.contract_sales)
     )
@@ -105,11 +105,7 @@ def write_quality(spark: SparkSession, landed_root: str, run_dir: str) -> dict:
     - the number of contracts backfilled from sales.
     """
     f = Feeds(spark, landed_root)
-    installments = spark.read.parquet(f"{run_dir}/fact_receivables").unionByName(
-        spark.read.parquet(f"{run_dir}/fact_payables")
-    )
-    settlements = spark.read.parquet(f"{run_dir}/fact_settlements")
-    issues = ST.settlement_sign_check(ST.realized_flow(settlements, installments))
+    issues = ST.settlement_sign_check(spark.read.parquet(f"{run_dir}/fact_realized_flow"))
     quarantined = _write(issues, f"{run_dir}/_quality/settlement_issues", "settlement_issues")
     dq = I.date_quality(f.receivables, f.payables)
     dq.write.parquet(f"{run_dir}/_quality/date_quality")

@@ -12,6 +12,7 @@ from .conftest import data_dir
 SAME_OVER_MART = [
     "cash_summary", "daily_cash_series", "monthly_cash_series", "income_statement", "top_customers",
     "scenario_monthly_series", "realized_flow", "contract_renewal_terms", "aging_buckets",
+    "settlement_sign_check", "settlement_reconciliation", "cash_summary_by_company",
 ]
 
 
