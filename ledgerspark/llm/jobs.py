@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import block_naming, byte_bpe, repeated_spans, secret_scan, sequence_packing, simhash, toxicity, vantage_search, web_archive
+from ledgerspark.llm import block_naming, byte_bpe, decontamination, repeated_spans, secret_scan, sequence_packing, simhash, source_audit, toxicity, vantage_search, web_archive
 from ledgerspark.llm.bpe_vocabulary import default_rank_file
 
 
@@ -56,3 +56,13 @@ def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, from the labels that may be learned from."""
     return toxicity.toxicity_report(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms each stands out."""
+    return source_audit.source_divergence(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, and of which items."""
+    return decontamination.decontamination_report(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
