@@ -17,12 +17,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.staging import intermediate_tables, small_batches, stored
-from ledgerspark.llm.words import LETTERS, find_words, load_eight
+from ledgerspark.llm.staging import intermediate_tables, light_slices, stored
+from ledgerspark.llm.words import LETTERS, Words, find_words
 
 MIN_DOCUMENTS = 3
 PREFIX_BYTES = (4, 8, 16)
@@ -31,45 +32,39 @@ PARTS_PER_WHOLE = 1_000_000_000
 BITMAP_BITS = 1 << 27
 _BUCKET_BITS = 32_768
 BATCH_BYTES = 8 << 20
+# Bits for the number of a text in its batch; those that are left hold a hash.
+TEXT_BITS = 16
 # Terms times sources that are compared at once.
 BLOCK_CELLS = 1 << 21
 GROUP = ["lang", "source"]
 
 
-def _prefix_hashes(terms: pa.Array, n_bytes: int) -> np.ndarray:
-    """One number per distinct term, the same for terms that agree in their first bytes."""
-    ends = np.frombuffer(terms.buffers()[1], np.int64)[terms.offset : terms.offset + len(terms) + 1]
-    data, sizes = terms.buffers()[2].to_pybytes() + bytes(16), np.minimum(np.diff(ends), n_bytes)
-    masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-    out = sizes.astype(np.uint64)
-    for at in range(0, n_bytes, 8):
-        out = (out ^ (load_eight(data, ends[:-1] + at) & masks[np.clip(sizes - at, 0, 8)])) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(31)
-    return out
-
+def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of limited text and of fewer rows than ``TEXT_BITS`` can number."""
+    for batch in batches:
+        sizes = np.asarray(pc.binary_length(pc.fill_null(batch.column("text"), b"")))
+        yield from light_slices(batch, sizes + (BATCH_BYTES >> TEXT_BITS - 1), BATCH_BYTES)
 
-class _Occurrences:
-    """The distinct terms of each text of a batch, with their counts."""
 
-    def __init__(self, batch: pa.RecordBatch):
-        words = find_words(batch.column("text").to_pylist(), LETTERS)
-        term, self.terms = words.distinct()
-        pairs, self.count = np.unique(words.text * max(1, len(self.terms)) + term, return_counts=True)
-        self.text, self.term = np.divmod(pairs, max(1, len(self.terms)))
-        salts = batch.column("lang").dictionary_encode()
-        of_lang = np.array([xxhash.xxh64_intdigest(v) for v in salts.dictionary.to_pylist()], np.uint64)
-        self.lang_salt = of_lang[salts.indices.to_numpy(zero_copy_only=False)]
+def _prefix_keys(words: Words, langs: pa.Array, n_bytes: int) -> np.ndarray:
+    """A number for each word's prefix in its language, without its lowest ``TEXT_BITS`` bits."""
+    coded = langs.dictionary_encode()
+    out = np.array([xxhash.xxh64_intdigest(v) for v in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()][words.text]
+    for at in range(0, n_bytes, 8):
+        out = (out ^ words.eight_bytes(at, min(8, n_bytes - at))) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(31)
+    return out >> np.uint64(TEXT_BITS)
 
-    def keys(self, n_bytes: int) -> np.ndarray:
-        """Numbers for the language and prefix of each text's terms."""
-        return _prefix_hashes(self.terms, n_bytes)[self.term] ^ self.lang_salt[self.text]
 
-    def keep(self, kept: np.ndarray) -> None:
-        self.text, self.term, self.count = self.text[kept], self.term[kept], self.count[kept]
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers in order, and how often each occurs."""
+    numbers = np.sort(numbers)
+    starts = np.flatnonzero(np.concatenate([[True], numbers[1:] != numbers[:-1]])[: len(numbers)])
+    return numbers[starts], np.diff(starts, append=len(numbers))
 
 
 def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    slots = keys % np.uint64(8 * len(bitmap))
+    slots = keys & np.uint64(8 * len(bitmap) - 1)
     return bitmap[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
@@ -77,13 +72,14 @@ def _surviving_prefixes(texts: DataFrame, n_bytes: int, shorter: tuple | None, m
     """The bitmap of language and prefix pairs that enough documents have, among those left by the level before."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            found = _Occurrences(batch)
+        for batch in _batches(batches):
+            words = find_words(batch.column("text").to_pylist(), LETTERS)
+            keys, text = _prefix_keys(words, batch.column("lang"), n_bytes), words.text.astype(np.uint64)
             if shorter:
-                found.keep(_passes(shorter[1].value, found.keys(shorter[0])))
-            keys, key = np.unique(found.keys(n_bytes), return_inverse=True)
-            once = np.unique(found.text * max(1, len(keys)) + key) % max(1, len(keys))
-            n = np.bincount(once, minlength=len(keys))
+                left = _passes(shorter[1].value, _prefix_keys(words, batch.column("lang"), shorter[0]))
+                keys, text = keys[left], text[left]
+            of_texts, _ = _distinct(text << np.uint64(64 - TEXT_BITS) | keys)
+            keys, n = _distinct(of_texts & np.uint64((1 << 64 - TEXT_BITS) - 1))
             yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
 
     counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -101,27 +97,28 @@ def _term_counts(texts: DataFrame, prefix_bytes: int, survivors) -> DataFrame:
     """Occurrences and documents of every term under a surviving prefix, per language and source."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", BATCH_BYTES):
-            found = _Occurrences(batch)
-            found.keep(_passes(survivors.value, found.keys(prefix_bytes)))
-            group = pa.StructArray.from_arrays([batch.column(c) for c in GROUP], GROUP)
+        for batch in _batches(batches):
+            words = find_words(batch.column("text").to_pylist(), LETTERS)
+            words = words.only(_passes(survivors.value, _prefix_keys(words, batch.column("lang"), prefix_bytes)))
             numbers: dict = {}
-            of_text = np.array([numbers.setdefault(tuple(g.values()), len(numbers)) for g in group.to_pylist()], np.int64)
-            pairs, pair = np.unique(of_text[found.text] * max(1, len(found.terms)) + found.term, return_inverse=True)
-            groups, terms = np.divmod(pairs, max(1, len(found.terms)))
-            langs, sources = (pa.array([g[i] for g in numbers], pa.string()).take(pa.array(groups)) for i in range(2))
-            occurrences = np.zeros(len(pairs), np.int64)
-            np.add.at(occurrences, pair, found.count)
-            texts_with = np.bincount(pair, minlength=len(pairs))
-            term = found.terms.take(pa.array(terms)).cast(pa.large_string()).cast(pa.string())
-            yield pa.record_batch([langs, sources, term, pa.array(occurrences), pa.array(texts_with, pa.int64())], [*GROUP, "term", "n", "n_documents"])
+            groups = zip(*(batch.column(c).to_pylist() for c in GROUP))
+            group = np.array([numbers.setdefault(g, len(numbers)) for g in groups], np.int64)
+            term, values = words.distinct()
+            n_terms = max(1, len(values))
+            text, of_text = np.divmod(_distinct(words.text * n_terms + term)[0], n_terms)
+            n_documents = _distinct(group[text] * n_terms + of_text)[1]
+            pairs, n = _distinct(group[words.text] * n_terms + term)
+            group, term = np.divmod(pairs, n_terms)
+            langs, sources = (pa.array([g[i] for g in numbers], pa.string()).take(pa.array(group)) for i in range(2))
+            terms = values.take(pa.array(term)).cast(pa.large_string()).cast(pa.string())
+            yield pa.record_batch([langs, sources, terms, pa.array(n, pa.int64()), pa.array(n_documents, pa.int64())], [*GROUP, "term", "n", "n_documents"])
 
     counts = texts.mapInArrow(count, "lang string, source string, term string, n long, n_documents long")
     return counts.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("n_documents").alias("n_documents"))
 
 
 def kept_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``n`` for all terms that enough documents of the language have.
+    """``lang``, ``term``, ``n`` and ``sources`` (``source``, ``n``) for all terms that enough documents of a language have.
 
     A term is a run of ASCII letters and characters beyond ASCII, A-Z in lower
     case. Null text, language and source count as empty; each row is a document.
@@ -131,9 +128,10 @@ def kept_terms(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     level = None
     for n_bytes in PREFIX_BYTES:
         level = n_bytes, broadcast(_surviving_prefixes(texts, n_bytes, level, min_documents))
-    counts = stored(_term_counts(texts, *level), "term-counts")
-    enough = counts.groupBy("lang", "term").agg(F.sum("n_documents").alias("n_documents")).where(F.col("n_documents") >= min_documents)
-    return counts.join(enough.select("lang", "term"), ["lang", "term"]).select(*GROUP, "term", "n")
+    # A term's list has an entry per source at most; the audit returns the square of their number.
+    terms = _term_counts(texts, *level).groupBy("lang", "term").agg(
+        F.sum("n").alias("n"), F.sum("n_documents").alias("n_documents"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("sources"))
+    return terms.where(F.col("n_documents") >= min_documents).drop("n_documents")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -169,15 +167,15 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
 
 def _ranked(terms: DataFrame, documents: DataFrame, top_terms: int) -> DataFrame:
-    of_lang = terms.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
-    langs = of_lang.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("n_terms"))
-    groups = _texts(documents).select(*GROUP).distinct().join(terms.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left")
+    langs = terms.groupBy("lang").agg(F.sum("n").alias("lang_total"), F.count("*").alias("n_terms"))
+    counts = terms.select("lang", "term", F.col("n").alias("lang_n"), F.inline("sources"))
+    groups = _texts(documents).select(*GROUP).distinct().join(counts.groupBy(*GROUP).agg(F.sum("n").alias("total")), GROUP, "left")
     groups = groups.join(langs, "lang", "left").fillna(0, ["total", "lang_total", "n_terms"])
-    groups = groups.join(groups.groupBy("lang").agg(F.count("*").alias("n_sources")), "lang")
-    shares = terms.join(groups, GROUP).withColumn("p", _share(F.col("n"), F.col("total"), F.col("n_terms")))
+    groups = stored(groups.join(groups.groupBy("lang").agg(F.count("*").alias("n_sources")), "lang"), "sources")
+    shares = counts.join(groups, GROUP).withColumn("p", _share(F.col("n"), F.col("total"), F.col("n_terms")))
 
     q = _share(F.col("lang_n"), F.col("lang_total"), F.col("n_terms"))
-    outstanding = shares.join(of_lang, ["lang", "term"]).withColumn("q", q).where("p > q")
+    outstanding = shares.withColumn("q", q).where("p > q")
     outstanding = outstanding.select(*GROUP, F.lit("term").alias("part"), F.col("term").alias("item"), _excess(F.col("p"), F.col("q")).alias("value"))
     pairs = _source_pairs(groups, shares).select(*GROUP, F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
     rank = F.row_number().over(Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item"))

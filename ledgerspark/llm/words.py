@@ -37,10 +37,18 @@ class Words:
     text: np.ndarray
     text_starts: np.ndarray
 
-    def eight_bytes(self, offset: int) -> np.ndarray:
-        """Up to eight bytes of each word from ``offset`` on, as a number; zeros stand where the word has ended."""
+    def eight_bytes(self, offset: int, most: int = 8) -> np.ndarray:
+        """Up to ``most`` bytes of each word from ``offset`` on, as a number; zeros stand where the word has ended."""
         at = np.minimum(self.starts + offset, self.ends)
-        return load_eight(self.data, at) & _LOW_BYTES[np.clip(self.ends - at, 0, 8)]
+        every = np.ndarray(max(0, len(self.data) - 7), "<u8", self.data, strides=(1,))
+        return every[at] & _LOW_BYTES[np.minimum(self.ends - at, most)]
+
+    def only(self, kept: np.ndarray) -> Words:
+        """The same texts with some of their words; the bytes of the others become spaces."""
+        left_out = np.zeros(len(self.data) + 1, np.int8)
+        left_out[self.starts[~kept]], left_out[self.ends[~kept]] = 1, -1
+        letters = np.where(np.cumsum(left_out[:-1], dtype=np.int8), np.uint8(_SPACE), np.frombuffer(self.data, np.uint8))
+        return Words(letters.tobytes(), self.starts[kept], self.ends[kept], self.text[kept], self.text_starts)
 
     def distinct(self) -> tuple[np.ndarray, pa.Array]:
         """For each word the number of its value, and the distinct values as binary."""
@@ -52,11 +60,6 @@ class Words:
         return coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), coded.dictionary
 
 
-def load_eight(data: bytes, at: np.ndarray) -> np.ndarray:
-    """The eight bytes of ``data`` at each place as a little-endian number; ``data`` must go on for eight bytes."""
-    return np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))[at]
-
-
 def find_words(texts: list[bytes | None], table: bytes) -> Words:
     """All words of the texts, in order; a null text has none."""
     texts = [t or b"" for t in texts]
@@ -66,5 +69,6 @@ def find_words(texts: list[bytes | None], table: bytes) -> Words:
     if inside[0]:
         edges = np.concatenate([[0], edges])
     starts, ends = edges[0::2], edges[1::2]
-    text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])[:-1]
-    return Words(data, starts, ends, np.searchsorted(text_starts, starts, "right") - 1, text_starts)
+    text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    n_words = np.diff(np.searchsorted(starts, text_starts))
+    return Words(data, starts, ends, np.repeat(np.arange(len(texts)), n_words), text_starts[:-1])
