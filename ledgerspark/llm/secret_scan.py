@@ -1,8 +1,8 @@
 """Finding secrets in whole texts through a trigram index.
 
 For each rule a Boolean query over trigrams is derived from its regular
-expression: any text that the rule matches satisfies it. The texts of an Arrow
-batch form one index segment, with a posting list for each trigram that some
+expression: any text that the rule matches satisfies it. A few megabytes of
+texts form one index segment, with a posting list for each trigram that some
 query names; intersecting and uniting the lists gives the candidates of a
 rule, and only those are searched with the regular expression itself. A rule
 that no trigram can stand for is run over every text.
@@ -22,9 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.staging import small_batches
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int>>"
 MAX_STRINGS = 64
 SLICE = 1 << 20
+BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -211,7 +214,7 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = SECRET_RU
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = SecretScanner(rules)
         span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        for batch in batches:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             spans = scanner.spans([t or "" for t in batch.column("text").to_pylist()])
             yield pa.record_batch([batch.column("doc_id"), pa.array(spans, span)], ["doc_id", "spans"])
 
@@ -228,7 +231,7 @@ def redact_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = SECRET_
 
     def redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = SecretScanner(rules)
-        for batch in batches:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
             texts = batch.column("text").to_pylist()
             for i, spans in enumerate(scanner.spans([t or "" for t in texts])):
                 if spans:
