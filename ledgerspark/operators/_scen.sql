@@ -19,6 +19,6 @@ scen AS (
   GROUP BY contract_id HAVING arg_max(action, change_id) = 'exclude_contract'
   UNION ALL
   SELECT 'RENEWAL', NULL, NULL, NULL, NULL, NULL, NULL,
-         CASE WHEN count(*) > 0 THEN arg_max(renewal_active, change_id) ELSE true END
+         CASE WHEN count(*) > 0 THEN arg_max(coalesce(renewal_active, false), change_id) ELSE true END
   FROM scenario_changes WHERE action = 'set_renewal'
 )

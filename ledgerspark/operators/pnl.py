@@ -142,6 +142,16 @@ def pnl_history_by_year(shares: DataFrame) -> DataFrame:
     )
 
 
+def statement_by_month(shares: DataFrame) -> DataFrame:
+    """The statement for every accrual month present, one row per month."""
+    return (
+        shares.where(F.col("accrual_date").isNotNull())
+        .groupBy(F.trunc("accrual_date", "month").alias("month"))
+        .agg(*_statement_aggs())
+        .select("month", *_statement_columns())
+    )
+
+
 def statement_lines(statement: DataFrame) -> DataFrame:
     """Ten ordered lines with subtotal flags and share of gross revenue."""
     pairs = ", ".join(f"{i + 1}, '{name}', {name}" for i, name in enumerate(STATEMENT_ITEMS))

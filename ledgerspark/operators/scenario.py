@@ -20,7 +20,8 @@ def scenario_state(changes: DataFrame) -> DataFrame:
     The default has no projections, renewal on and no exclusions. Each entity's
     final state is decided by its last effective edit (by ``change_id``):
     valid upserts and deletes for a projection id, exclude/include for a
-    contract id, set_renewal for the switch. Invalid upserts change nothing.
+    contract id, set_renewal for the switch, where null means off. Invalid upserts
+    change nothing.
     """
     p = F.col("projection")
     start, end = parse_date(p["start_month"]), parse_date(p["end_month"])
@@ -59,7 +60,7 @@ def scenario_state(changes: DataFrame) -> DataFrame:
         *[F.lit(None).cast(t).alias(c) for c, t in [
             ("name", "string"), ("type", "string"), ("start_month", "date"), ("end_month", "date"),
             ("monthly_value", "decimal(18,2)")]],
-        F.when(F.col("_n") > 0, F.col("_r")).otherwise(F.lit(True)).alias("renewal_active"),
+        F.when(F.col("_n") > 0, F.coalesce("_r", F.lit(False))).otherwise(F.lit(True)).alias("renewal_active"),
     )
     return projections.unionByName(excluded).unionByName(renewal).select(*SCENARIO_COLUMNS)
 

@@ -90,12 +90,18 @@ def mart_load(spark: SparkSession, source: str, schemas: dict | None = None) ->
 
 
 def scenario_state_upsert(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
-    """Replay the scenario edit log and write the result as a new snapshot; returns it."""
+    """Replay the scenario edit log and write the result as a new snapshot; returns it.
+
+    If another writer publishes meanwhile, the log is read again, so the latest
+    snapshot never lacks an edit that an earlier one has.
+    """
     out = snapshot_root or storage.new_run_dir(spark, "scenario")
-    snap = f"{out}/snapshots/{storage.unique_name()}"
-    scenario_state(Feeds(spark, root).scenario_changes).write.parquet(snap)
-    storage.publish(spark, f"{out}/_current", snap)
-    return spark.read.parquet(snap)
+    while True:
+        before = storage.published_number(spark, f"{out}/_current")
+        snap = f"{out}/snapshots/{storage.unique_name()}"
+        scenario_state(Feeds(spark, root).scenario_changes).write.parquet(snap)
+        if storage.publish(spark, f"{out}/_current", snap, after=before):
+            return spark.read.parquet(snap)
 
 
 def installment_stream_current_state(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

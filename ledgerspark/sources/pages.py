@@ -144,7 +144,15 @@ def financial_accounts_dimension(pages: DataFrame) -> DataFrame:
 
 
 # Quoted strings of either kind with their escapes, and what stands between them.
-_LITERAL_PARTS = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+|['"]"""
+# The repeats are possessive: a backtracking one would nest a call per character of a long quote.
+_LITERAL_PARTS = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|['"]"""
+
+# All fields that items of the landed feeds have.
+ITEM_TYPE = (
+    "struct<id:string,nome:string,documento:string,ativo:boolean,tipo:string,"
+    "perfis:array<struct<tipo_perfil:string>>,endereco:struct<cidade:string,uf:string>,"
+    "numero:bigint,valor:decimal(18,2),data_emissao:string,status:string,cliente:struct<id:string,nome:string>>"
+)
 
 
 def literal_to_json(text: Column) -> Column:
@@ -183,12 +191,16 @@ def coerce_nested_items(text: Column) -> Column:
     return F.coalesce(objects(direct), objects(fixed), F.array().cast("array<variant>"))
 
 
+def typed_items(items: Column, item_type: str = ITEM_TYPE) -> Column:
+    """ARRAY<VARIANT> of objects → array of ``item_type``; fields that an object lacks are null."""
+    return F.transform(items, lambda x: F.try_variant_get(x, "$", item_type))
+
+
 def nested_items_repair(pages: DataFrame) -> DataFrame:
-    """Per landed page: the repaired item list as JSON objects, and whether text needed rewriting."""
+    """Per landed page: the repaired item list as typed objects, and whether text needed rewriting."""
     p = unique_pages(pages)
-    items = coerce_nested_items(F.col("payload"))
     return p.select(
         "feed", "batch_id", "page",
         F.try_parse_json("payload").isNull().alias("rewritten"),
-        F.transform(items, lambda x: F.to_json(x)).alias("items"),
+        typed_items(coerce_nested_items(F.col("payload"))).alias("items"),
     ).select("*", F.size("items").alias("item_count"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
 import uuid
 
@@ -98,20 +99,58 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def publish(spark: SparkSession, pointer: str, value: str) -> None:
-    """Make ``value`` what ``read_published`` gives for ``pointer``.
+def create_new(spark: SparkSession, path: str, text: str) -> bool:
+    """Create ``path`` with ``text`` at once; False, with nothing changed, if it is there already.
 
-    A pointer is a folder of numbered files of which the highest counts, so no
-    rename ever meets an existing target, which HDFS would refuse.
+    The text is written beside it first. A link or a rename then refuses an
+    existing target, so of several writers exactly one succeeds.
     """
-    numbers = list_files(spark, pointer)
-    write_text_atomic(spark, f"{pointer}/{int(numbers[-1]) + 1 if numbers else 0:020d}", value)
+    fs, target = _fs(spark, path)
+    tmp = f"{path}.tmp-{unique_name()}"
+    write_text_atomic(spark, tmp, text)
+    local = fs.makeQualified(target).toUri()
+    if local.getScheme() != "file":
+        if not fs.exists(target) and fs.rename(_fs(spark, tmp)[1], target):
+            return True
+        delete_own(spark, tmp)
+        return False
+    try:
+        os.link(fs.makeQualified(_fs(spark, tmp)[1]).toUri().getPath(), local.getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        delete_own(spark, tmp)
 
 
-def read_published(spark: SparkSession, pointer: str) -> str | None:
-    """The latest published value, or None if there is none yet."""
+def published_number(spark: SparkSession, pointer: str) -> int:
+    """How many values were published so far; give it to ``publish`` to build on the latest one."""
     numbers = list_files(spark, pointer)
-    return read_text(spark, f"{pointer}/{numbers[-1]}") if numbers else None
+    return int(numbers[-1]) + 1 if numbers else 0
+
+
+def publish(spark: SparkSession, pointer: str, value: str, after: int | None = None) -> bool:
+    """Make ``value`` what ``read_published`` gives for ``pointer``.
+
+    A pointer is a folder of numbered files of which the highest counts. Each
+    number is created once, so no writer replaces another's value. With
+    ``after``, the value counts only if nothing was published since
+    ``published_number`` gave that number; otherwise False is returned, and the
+    caller starts again from the latest value.
+    """
+    if after is not None:
+        return create_new(spark, f"{pointer}/{after:020d}", value)
+    while not create_new(spark, f"{pointer}/{published_number(spark, pointer):020d}", value):
+        pass
+    return True
+
+
+def read_published(spark: SparkSession, pointer: str, number: int | None = None) -> str | None:
+    """The latest published value, or that before which ``number`` were published; None if there is none."""
+    names = list_files(spark, pointer)
+    if number is not None:
+        names = [n for n in names if int(n) == number]
+    return read_text(spark, f"{pointer}/{names[-1]}") if names else None
 
 
 def write_json_atomic(spark: SparkSession, path: str, obj) -> None:

@@ -29,7 +29,8 @@ def test_approx_clients_within_allowed_error(spark):
 
 def test_item_repair_round_trips_json_and_literal_text(spark):
     root = land(spark, feed_pages=PAGES)
-    repaired = {(r.batch_id, r.page): r.items for r in reports.nested_items_repair(spark, root).collect()}
+    rows = reports.nested_items_repair(spark, root).withColumn("items", F.transform("items", lambda x: F.to_json(x)))
+    repaired = {(r.batch_id, r.page): r.items for r in rows.collect()}
     items = {}
     for r in reports.feed_page_items(spark, root).collect():
         items.setdefault((r.batch_id, r.page), []).append(json.loads(r.item))
