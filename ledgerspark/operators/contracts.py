@@ -158,3 +158,23 @@ def renewal_series(intervals: DataFrame, year: int = S.DEFAULT_YEAR) -> DataFram
     ).withColumnRenamed("amount", "inflow")
 
 
+def billing_gaps(terms: DataFrame, sales: DataFrame, as_of=S.DEFAULT_AS_OF) -> DataFrame:
+    """Runs of months in which a running contract was not billed, with the revenue probably missed.
+
+    A gap lies between two billed months of an active recurring contract, or
+    between its last one and the last month that ended before ``as_of``. What
+    was missed is valued at the month before the gap. Sales are summed per month
+    first, so a contract has a row per calendar month at most.
+    """
+    last_ended = F.add_months(F.trunc(F.lit(as_date(as_of)), "month"), -1)
+    running = terms.where(F.col("recurring") & (F.col("status") == ACTIVE)).select(F.col("id").alias("contract_id"), "customer_id")
+    billed = typed_sales(sales).where("sale_date IS NOT NULL").groupBy("contract_id", F.trunc("sale_date", "month").alias("month")).agg(
+        F.sum("total").cast(MONEY).alias("monthly_amount"))
+    following = F.lead("month").over(Window.partitionBy("contract_id").orderBy("month"))
+    gaps = billed.join(running, "contract_id").select(
+        "contract_id", "customer_id", "monthly_amount", following.isNotNull().alias("resumed"),
+        F.add_months("month", 1).alias("from_month"), F.least(F.add_months(following, -1), last_ended).alias("to_month"),
+    ).where("to_month >= from_month")
+    months = (F.months_between("to_month", "from_month") + 1).cast("int")
+    return gaps.select("contract_id", "customer_id", "from_month", "to_month", months.alias("gap_months"), "monthly_amount",
+                       (F.col("monthly_amount") * months).cast(MONEY).alias("missed"), "resumed")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cash, pnl, revenue
+from ..operators import cash, client_summaries, pnl, revenue
 from ..operators.filters import filter_installments, filter_realized
 from ..operators.scenario import scenario_state
 from ..sources import storage, warehouse
@@ -57,6 +57,13 @@ def kpi_baseline(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=M
     return baseline.record_baseline(spark, root, out, as_of=as_of, year=year, month=month)
 
 
+def client_retention(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Store a summary of each month's clients, then compare all pairs of months from the summaries alone."""
+    path = f"{output_root or storage.new_run_dir(spark, 'client_summaries')}/{storage.unique_name()}"
+    client_summaries.monthly_client_summaries(Feeds(spark, root).contract_sales).write.parquet(path)
+    return client_summaries.client_retention(spark.read.parquet(path))
+
+
 def mart_tables(spark: SparkSession, root: str, as_of=AS_OF) -> dict[str, DataFrame]:
     """The eight tables the reports read, as exported to the warehouse."""
     m = FinanceModel(spark, root, as_of)

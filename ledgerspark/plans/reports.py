@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
-from ..operators import cash, collection, company_cash, contracts as C, dimensions as D, installments as I
+from ..operators import cash, collection, company_cash, contracts as C, dimensions as D, forecast_history, installments as I
 from ..operators import pnl, revenue, scenario as SC, scenario_cash as SCC, settlements as ST
 from ..operators.filters import filter_installments, filter_realized, filtered_items
 from ..operators.rows import one_row
@@ -396,3 +396,15 @@ def cash_summary_by_company(spark: SparkSession, root: str, as_of=AS_OF, year=YE
         m.installments, m.realized, m.feeds.installment_companies, m.feeds.company_accounts,
         m.category_dim, as_of, year, month,
     )
+
+
+def billing_gaps(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Running contracts that were not billed for a month or longer."""
+    m = _m(spark, root, as_of)
+    return C.billing_gaps(m.contract_terms, m.feeds.contract_sales, as_of)
+
+
+def forecast_accuracy(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Past cash outlooks beside the cash that came."""
+    m = _m(spark, root, as_of)
+    return forecast_history.forecast_accuracy(m.installments, m.settlements, m.realized, as_of)
