@@ -56,7 +56,10 @@ class VantageTree:
         self._vantage, self._bounds = np.array(vantage, int), bounds
 
     def search(self, queries: np.ndarray, k: int, factor: float) -> tuple[np.ndarray, np.ndarray, int]:
-        """For each query the places and inner products of its ``k`` best vectors found (place -1: none), and the pairs compared."""
+        """For each query the places and inner products of its ``k`` best vectors found (place -1: none), and the pairs compared.
+
+        Of vectors with equal products, those in earlier places are taken.
+        """
         queries = queries.astype(np.float64)
         scale = self.norm / np.sqrt(np.einsum("ij,ij->i", queries, queries))
         lowest = self._lowest(queries * scale[:, None])
@@ -71,6 +74,9 @@ class VantageTree:
             both = np.hstack([score[some], queries[some] @ self.vectors[members].T])
             places = np.hstack([place[some], np.broadcast_to(members, (len(some), len(members)))])
             best = np.argpartition(-both, k - 1, axis=1)[:, :k]
+            last = np.take_along_axis(both, best, 1).min(axis=1)
+            for row in np.flatnonzero((both >= last[:, None]).sum(axis=1) > k):
+                best[row] = np.lexsort((places[row], -both[row]))[:k]
             score[some], place[some] = np.take_along_axis(both, best, 1), np.take_along_axis(places, best, 1)
 
         home = lowest.argmin(axis=1)
@@ -122,6 +128,7 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, factor
     copies = -(-blocks // BLOCKS_PER_TASK)
 
     def index(table: pa.Table) -> pa.Table:
+        table = table.take(np.argsort([min(ids) for ids in table.column("ids").to_pylist()]))
         tree = VantageTree(_matrix(table.column("embedding")))
         return _packed(table, "shard", (tree, table.column("ids").to_pylist()))
 

@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import xxhash
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import block_naming, repeated_spans, simhash
@@ -32,6 +33,17 @@ def test_names_tell_texts_apart_whatever_their_hash(spark):
     assert names[0] == names[2] and len(set(names.values())) == 5
 
 
+def test_fingerprints_equal_a_count_of_bits(spark):
+    pick = random.Random(6)
+    texts = ["".join(pick.choice(["Aa", "b", "É", "c1", " ", "\t", "\n ", "\x1c", "\xa0"]) for _ in range(pick.randint(0, 60))) for _ in range(200)] + ODD_TEXTS
+    got = {r.doc_id: r.fingerprint % (1 << 64) for r in simhash.fingerprints(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[j : j + 3]) for j in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        assert got[i] == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes)), text
+
+
 def groups_by_brute_force(prints, distance):
     root = {f: f for f in prints}
     for _ in prints:

@@ -116,6 +116,32 @@ def test_factor_one_is_exact(spark, monkeypatch, shard):
         assert ids == best[:20]
 
 
+def exact_neighbours(values, query, k):
+    scores = (values * values[query]).sum(axis=1)
+    return [i for i in np.lexsort((np.arange(len(values)), -scores)).tolist() if i != query][:k]
+
+
+def neighbours(spark, values, **options):
+    table = spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in sorted(vantage_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=20, **options).collect(), key=lambda r: r.rank):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    return found
+
+
+def test_ties_of_different_vectors_go_to_the_smaller_id(spark):
+    values = np.random.default_rng(7).integers(-2, 3, size=(2_500, 6)).astype(float)
+    values[~values.any(axis=1)] = 1
+    found = neighbours(spark, values, factor=1.0)
+    assert len(found) == 125 and all(ids == exact_neighbours(values, query, 20) for query, ids in found.items())
+
+
+def test_recall_at_the_default_factor(spark):
+    values = np.random.default_rng(8).normal(size=(3_000, 32)).astype("f4").astype(float)
+    found = neighbours(spark, values)
+    assert sum(len({*ids} & {*exact_neighbours(values, query, 20)}) for query, ids in found.items()) >= 0.9 * 20 * len(found)
+
+
 def test_few_vectors_give_all_candidates(spark):
     table, _ = vectors(spark, n=101, copies=1)
     few = table.where("vec_id < 5 OR vec_id > 100")
