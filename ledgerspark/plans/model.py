@@ -86,8 +86,8 @@ class FinanceModel:
         """Read the typed facts of a published star schema instead of re-ingesting feeds.
 
         Overdue flags are recomputed for this model's ``as_of``; raw feeds the
-        star schema does not hold come from the copies of the landed feeds in
-        the same run; one that is missing there raises an error.
+        star schema does not hold come from the landed folder that the run was
+        built from; one that was there then and is missing now raises an error.
         """
         from ..operators.installments import INSTALLMENT_COLUMNS, overdue_flag
 
@@ -97,7 +97,8 @@ class FinanceModel:
         self.__dict__["settlements"] = read(f"{run}/fact_settlements")
         self.__dict__["realized"] = read(f"{run}/fact_realized_flow")
         self.__dict__["category_dim"] = read(f"{run}/dim_category")
-        self.feeds = Feeds(self.spark, f"{run}/_landed", required=True)
+        landed = storage.read_json(self.spark, f"{run}/manifest.json")["landed"]
+        self.feeds = Feeds(self.spark, landed["root"], required=landed["feeds"])
 
     @cached_property
     def installments(self) -> DataFrame:

@@ -3,7 +3,8 @@
 Every run writes all tables into a new run folder; the folder becomes the
 current mart only when its manifest and the ``CURRENT`` pointer are published.
 A stop at any point leaves the previous mart current and no partial table
-visible; rerunning simply builds a new run folder.
+visible; rerunning simply builds a new run folder. The manifest names the landed
+folder, where reports find what the star schema does not hold.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from ..operators import installments as I
 from ..operators import settlements as ST
 from ..sources import pages, storage
 from .parallel import run_all
-from ..sources.feeds import Feeds
+from ..sources.feeds import Feeds, feed_path
+from ..sources.schemas import FEED_SCHEMAS
 from ..operators import contracts as C, pnl
 
 STAR_TABLES = [
@@ -36,10 +38,6 @@ SORT_KEYS = {
     "fact_receivables": "due_date", "fact_payables": "due_date", "fact_settlements": "paid_date",
     "fact_realized_flow": "flow_date", "fact_committed_flow": "flow_date", "fact_consolidated": "due_date",
 }
-# Feeds that reports read as they landed, all versions included, copied into each run.
-LANDED_COPIES = ["account_balances", "scenario_changes", "contracts", "contract_sales", "categories",
-                 "pnl_tree", "cost_centers", "feed_pages", "transfers", "receivables", "payables", "settlements",
-                 "installment_companies", "company_accounts"]
 
 
 def _write(df: DataFrame, path: str, name: str) -> int:
@@ -91,8 +89,6 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
     }
     written = run_all({name: (lambda n=name: _write(tables[n], f"{run_dir}/{n}", n)) for name in STAR_TABLES})
     counts.extend(written.items())
-    run_all({name: (lambda n=name: getattr(f, n).write.parquet(f"{run_dir}/_landed/{n}.parquet"))
-             for name in LANDED_COPIES})
     return counts
 
 
@@ -129,6 +125,10 @@ def refresh_star_schema(spark: SparkSession, landed_root: str, output_root: str,
         "run_id": run_id,
         "as_of": str(as_of),
         "duration_seconds": duration,
+        "landed": {
+            "root": storage.full_path(spark, landed_root),
+            "feeds": [name for name in FEED_SCHEMAS if storage.exists(spark, feed_path(landed_root, name))],
+        },
         "tables": [{"name": n, "rows": r, "empty": r == 0} for n, r in counts],
         "empty_tables": [n for n, r in counts if r == 0],
         "quality": quality,
@@ -153,7 +153,3 @@ def read_manifest(spark: SparkSession, output_root: str) -> DataFrame:
         .select(F.col("t.name").alias("name"), F.col("t.rows").cast("bigint").alias("rows"),
                 F.col("t.empty").alias("empty"))
     )
-
-
-def read_star_table(spark: SparkSession, output_root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{current_run_dir(spark, output_root)}/{name}")

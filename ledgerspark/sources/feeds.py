@@ -8,6 +8,8 @@ typed table instead of failing the run.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
@@ -31,16 +33,19 @@ def read_feed(spark: SparkSession, root: str, name: str, required: bool = False)
 
 
 class Feeds:
-    """Lazy accessor for the feeds of one landed root: ``Feeds(spark, root).receivables``."""
+    """Lazy accessor for the feeds of one landed root: ``Feeds(spark, root).receivables``.
+
+    A feed named in ``required`` raises an error if it is missing.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, required: bool = False):
+    def __init__(self, spark: SparkSession, root: str, required: Collection[str] = ()):
         self.spark = spark
         self.root = root
         self.required = required
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in FEED_SCHEMAS:
-            return read_feed(self.spark, self.root, name, self.required)
+            return read_feed(self.spark, self.root, name, name in self.required)
         raise AttributeError(name)
 
 

@@ -80,6 +80,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same from any working folder."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
