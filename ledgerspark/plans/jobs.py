@@ -141,15 +141,15 @@ def _staged_model(spark, root, as_of, out) -> FinanceModel:
     """Model whose installments and realized flow are written once and read back.
 
     Every figure of a page reuses the two materialized tables, so the
-    de-duplication and the settlement join run once per refresh.
+    de-duplication and the settlement join run once per refresh. Over a
+    published mart, which has both, nothing is written.
     """
     m = FinanceModel(spark, root, as_of)
-    m.installments.write.parquet(f"{out}/_staging/installments")
-    m.__dict__["installments"] = spark.read.parquet(f"{out}/_staging/installments")
-    m.settlements.write.parquet(f"{out}/_staging/settlements")
-    m.__dict__["settlements"] = spark.read.parquet(f"{out}/_staging/settlements")
-    m.realized.write.parquet(f"{out}/_staging/realized")
-    m.__dict__["realized"] = spark.read.parquet(f"{out}/_staging/realized")
+    if m.mart is None:
+        m.rank_versions_once(f"{out}/_staging")
+        m.realized.write.parquet(f"{out}/_staging/realized")
+        m.__dict__["realized"] = spark.read.parquet(f"{out}/_staging/realized")
+        m.__dict__["settlements"] = m.realized.select(F.col("flow_date").alias("paid_date"))
     return m
 
 
@@ -185,7 +185,8 @@ def revenue_page_refresh(spark: SparkSession, root: str, year=YEAR, month=MONTH,
                          centers=(), categories=(), output_root: str | None = None) -> DataFrame:
     """Materialize the revenue page: recurring revenue, monthly sales, customer ranking."""
     out = output_root or storage.new_run_dir(spark, "revenue_page")
-    m = _staged_model(spark, root, AS_OF, out)
+    m = FinanceModel(spark, root, AS_OF)
+    m.rank_versions_once(f"{out}/_staging")
     inst = filter_installments(m.installments, centers, categories)
     sales = m.feeds.contract_sales
     outputs = {

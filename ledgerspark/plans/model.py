@@ -32,6 +32,13 @@ def prepare_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
+# What the reports use of an installment, without its text, audit times and landed values.
+REPORT_COLUMNS = [
+    "kind", "id", "status", "due_date", "accrual_date", "total", "unpaid", "party_id", "party_name",
+    "categories", "cost_centers",
+]
+
+
 def daily_installments(installments: DataFrame) -> DataFrame:
     """Unpaid amounts per side, status and due day."""
     return installments.groupBy("kind", "status", "due_date").agg(F.sum("unpaid").alias("unpaid"))
@@ -112,6 +119,18 @@ class FinanceModel:
     def realized(self) -> DataFrame:
         return ST.realized_flow(self.settlements, self.installments)
 
+    def rank_versions_once(self, folder: str) -> None:
+        """Write the newest installment versions and take everything from them that is asked for later.
+
+        A report that uses installments in several ways would otherwise rank all
+        landed versions for each. A mart holds them ranked, so nothing is written.
+        """
+        if self.mart is None:
+            self.installments.select(*REPORT_COLUMNS).write.parquet(f"{folder}/installments_current")
+            self.__dict__["installments"] = self.spark.read.parquet(f"{folder}/installments_current")
+            for name in ("realized", "shares", "renewal_intervals"):
+                self.__dict__.pop(name, None)
+
     def by_day(self, scenario: bool = False, centers=(), categories=()) -> "DailyFlows":
         """The flows that composite cash reports need, summed per day and written once.
 
@@ -120,6 +139,7 @@ class FinanceModel:
         with the number of installments, and every figure then reads those.
         """
         stage = storage.new_run_dir(self.spark, "daily_flows")
+        self.rank_versions_once(stage)
         tables = {"installments": daily_installments(self.installments), "realized": daily_realized(self.realized)}
         if centers or categories:
             tables["flow_installments"] = daily_installments(

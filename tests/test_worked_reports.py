@@ -207,3 +207,15 @@ def test_a_long_quoted_page_is_junk_only(spark):
     assert got[1].items == [] and got[1].rewritten
     (item,) = got[2].items
     assert (item.id, item.ativo, item.perfis[0].tipo_perfil, item.endereco, item.valor) == ("a", True, "Cliente", None, None)
+
+
+def test_pages_hold_what_their_reports_give(spark, ledger, tmp_path):
+    """Over landed feeds and over a published mart."""
+    mart = str(tmp_path / "mart")
+    jobs.star_schema_refresh(spark, ledger, output_root=mart).collect()
+    for root in (ledger, mart):
+        written = [*jobs.cash_page_refresh(spark, root).collect(), *jobs.revenue_page_refresh(spark, root).collect()]
+        stored = {r.name: spark.read.parquet(r.path) for r in written}
+        for name, report in {"position": "cash_position", "hybrid_month": "hybrid_month_cash", "monthly_series": "monthly_cash_series",
+                             "expense_structure": "expense_structure", "top_customers": "top_customers", "recurring_revenue": "recurring_revenue"}.items():
+            assert rows(stored[name]) == rows(getattr(reports, report)(spark, ledger)), name
