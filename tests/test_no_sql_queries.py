@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerspark.plans import jobs, reports
+from ledgerspark.sources.feeds import Feeds
 from ledgerspark.sources.pages import coerce_nested_items
 
 from .builders import land
@@ -29,13 +30,15 @@ def test_approx_clients_within_allowed_error(spark):
 
 def test_item_repair_round_trips_json_and_literal_text(spark):
     root = land(spark, feed_pages=PAGES)
-    rows = reports.nested_items_repair(spark, root).withColumn("items", F.transform("items", lambda x: F.to_json(x)))
-    repaired = {(r.batch_id, r.page): r.items for r in rows.collect()}
+    as_json = F.transform(coerce_nested_items(F.col("payload")), lambda x: F.to_json(x)).alias("items")
+    repaired = {(r.batch_id, r.page): r.items for r in Feeds(spark, root).feed_pages.select("batch_id", "page", as_json).collect()}
+    typed = {(r.batch_id, r.page): [x.id for x in r.items] for r in reports.nested_items_repair(spark, root).collect()}
     items = {}
     for r in reports.feed_page_items(spark, root).collect():
         items.setdefault((r.batch_id, r.page), []).append(json.loads(r.item))
     for key, objs in items.items():
         assert [json.loads(x) for x in repaired[key]] == objs
+        assert typed[key] == [None if x.get("id") is None else str(x["id"]) for x in objs]
     # Literal-style text below is made up for the test.
     df = spark.createDataFrame([("[{'id': 1, 'ok': True, 'x': None}]",), ("{'id': 'a'}",), ("junk",)], "t string")
     got = [[json.loads(x) for x in r.v] for r in df.select(F.transform(coerce_nested_items(F.col("t")),
