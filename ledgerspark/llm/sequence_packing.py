@@ -3,11 +3,12 @@
 Only the histogram of piece lengths decides how well pieces fit, and it has at
 most one entry per length whatever the corpus. A configuration is a multiset of
 lengths that fits one sequence. The linear program over all configurations
-(cover every length as often as it occurs with as few sequences as possible)
-is solved by multiplicative weights: lengths that are covered lag or lead, and
-their prices follow; a knapsack dynamic program finds the configurations that
-are worth most at the current prices. The fractional answer is rounded down,
-and what is left is packed by the same pricing, one configuration at a time.
+(hold every length as often as it occurs in as few sequences as possible) is
+solved by multiplicative weights: a knapsack dynamic program finds the
+configurations that are worth most at the current prices, and lengths beside
+which room is lost get dearer. The fractional answer is rounded down, which
+places most pieces. Those left over by rounding are packed longest first, each
+sequence filled as far as a subset-sum program can.
 Spark then deals the pieces out to the places of the plan.
 """
 
@@ -35,6 +36,10 @@ END_OF_DOCUMENT = 0
 CACHED_WORDS = 300_000
 WORD_END = "\0"
 ROWS_PER_SALT = 100_000
+PRICE_ROUNDS = 4
+# The knapsack is solved again once this share of its lengths, or less, is still open.
+SOLVED_AGAIN = 0.9
+RESERVE = 0.05
 
 
 def default_tokenizer_file() -> str:
@@ -139,55 +144,90 @@ def document_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = S
 
 
 class Knapsack:
-    """Best configurations of lengths for given prices."""
-
-    def __init__(self, lengths: np.ndarray, capacity: int):
-        self.lengths, self.capacity = lengths, capacity
-
-    def solve(self, prices: np.ndarray) -> None:
-        value = np.zeros(self.capacity + 1)
-        choice = np.full(self.capacity + 1, -1)
-        fitting = np.searchsorted(self.lengths, np.arange(self.capacity + 1), "right")
-        for room in range(1, self.capacity + 1):
-            n = fitting[room]
-            if n:
-                worth = prices[:n] + value[room - self.lengths[:n]]
-                best = int(worth.argmax())
-                value[room], choice[room] = worth[best], best
-        self.value, self._choice = value, choice
-
-    def configuration(self, first: int | None = None) -> dict[int, int]:
-        """The best configuration, or the best that contains the length at index ``first``."""
-        out: dict[int, int] = {}
-        room = self.capacity
-        if first is not None:
-            out[first] = 1
-            room -= int(self.lengths[first])
-        while room > 0 and (i := int(self._choice[room])) >= 0:
-            out[i] = out.get(i, 0) + 1
-            room -= int(self.lengths[i])
-        return out
-
-
-def fractional_cover(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 60, step: float = 0.3):
-    """Configurations with fractional multiplicities that cover all counts, and the final prices."""
-    knapsack, prices = Knapsack(lengths, capacity), lengths / capacity
-    covered, used = np.zeros(len(lengths)), {}
+    """Sequences worth most at given prices, by the dynamic program over the room that is left."""
+
+    def __init__(self, lengths: np.ndarray, prices: np.ndarray, capacity: int):
+        self._lengths, self._prices, self._capacity = lengths, prices, capacity
+        self._fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
+        self._value = np.zeros(capacity + 1)
+        for room in range(int(lengths[0]), capacity + 1):
+            n = self._fitting[room]
+            self._value[room] = (prices[:n] + self._value[room - lengths[:n]]).max()
+
+    def configuration(self, open_: np.ndarray, first: int) -> tuple[dict[int, int], int]:
+        """The best configuration with the length at ``first`` and lengths that are ``open_``, and the room it leaves.
+
+        Of equal choices the longest is taken: short pieces fill more places later.
+        """
+        chosen, room = {first: 1}, self._capacity - int(self._lengths[first])
+        while n := int(self._fitting[room]):
+            worth = np.where(open_[:n], self._prices[:n] + self._value[room - self._lengths[:n]], -1.0)
+            best = n - 1 - int(worth[::-1].argmax())
+            if worth[best] < 0:
+                break
+            chosen[best] = chosen.get(best, 0) + 1
+            room -= int(self._lengths[best])
+        return chosen, room
+
+
+def priced_cover(lengths: np.ndarray, counts: np.ndarray, prices: np.ndarray, capacity: int):
+    """Fractionally many sequences that hold every count exactly, and the share of room lost beside each length.
+
+    Returns a list of (configuration, how often, room left) and an array.
+    """
+    left, lost, cover = counts.astype(float), np.zeros(len(lengths)), []
+    at = np.zeros(0, np.int64)
+    while left.any():
+        now = np.flatnonzero(left)
+        if len(now) < SOLVED_AGAIN * len(at) or not len(at):
+            at, knapsack = now, Knapsack(lengths[now], prices[now], capacity)
+        open_ = left[at] > 0
+        chosen, room = knapsack.configuration(open_, int(np.flatnonzero(open_)[-1]))
+        chosen = {int(at[i]): n for i, n in chosen.items()}
+        times = min(left[i] / n for i, n in chosen.items())
+        for i, n in chosen.items():
+            left[i] -= n * times
+            lost[i] += n * times * room / capacity
+            if left[i] < 1e-9 * counts[i]:
+                left[i] = 0
+        cover.append((chosen, times, room))
+    return cover, lost / counts
+
+
+def fractional_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = PRICE_ROUNDS):
+    """The cover with the fewest sequences that multiplicative weights find.
+
+    A length's weight is its price. It grows with the room that was lost in the
+    sequences of that length, so what is hard to place is placed first and in
+    better company the next time.
+    """
+    prices, best, fewest = lengths / capacity, [], np.inf
     for _ in range(rounds):
-        knapsack.solve(prices)
-        demand, gained = counts / rounds, np.zeros(len(lengths))
-        for i in np.argsort(-lengths):
-            if gained[i] < demand[i]:
-                chosen = knapsack.configuration(int(i))
-                times = (demand[i] - gained[i]) / chosen[i]
-                for j, n in chosen.items():
-                    gained[j] += n * times
-                key = tuple(sorted(chosen.items()))
-                used[key] = used.get(key, 0.0) + times
-        covered += gained
-        prices = prices * np.exp(-step * (gained / demand - 1).clip(-1, 3))
-        prices /= max(knapsack.capacity * (prices / lengths).max(), 1e-300)
-    return used, covered, prices
+        cover, lost = priced_cover(lengths, counts, prices, capacity)
+        needed = sum(times for _, times, _ in cover)
+        if needed < fewest:
+            best, fewest = cover, needed
+        prices = prices * np.exp(lost)
+    return best, fewest
+
+
+def priced_sequences(lengths: np.ndarray, left: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Whole sequences of the fractional plan; takes their pieces out of ``left``.
+
+    Multiplicities are rounded down, less a small reserve that gives the pieces
+    left over by rounding all lengths to go with. Configurations that leave more
+    room than the plan's average stay open, as their pieces may fit better elsewhere.
+    """
+    cover, needed = fractional_plan(lengths, left, capacity)
+    average = capacity - float(lengths @ left) / needed
+    plan = []
+    for chosen, times, room in cover:
+        whole = int(int(times + 1e-6) * (1 - RESERVE) + 0.5)
+        if whole and room <= average + 1e-6:
+            plan.append((chosen, whole))
+            for i, n in chosen.items():
+                left[i] -= n * whole
+    return plan
 
 
 def packing_plan(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[dict[int, int], int]]:
@@ -196,16 +236,7 @@ def packing_plan(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) ->
     if not len(lengths):
         return []
     left = np.array([histogram[n] for n in lengths.tolist()], np.int64)
-    used, covered, prices = fractional_cover(lengths, left.astype(float), capacity)
-    plan = []
-    scale = (left / covered).min() if len(left) else 0
-    for key, times in sorted(used.items(), key=lambda kv: -kv[1]):
-        whole = min([int(times * max(scale, 0.5)), *(int(left[i]) // n for i, n in key)])
-        if whole > 0:
-            plan.append((dict(key), whole))
-            for i, n in key:
-                left[i] -= n * whole
-    plan += _pack_rest(lengths, left, capacity)
+    plan = priced_sequences(lengths, left, capacity) + _pack_rest(lengths, left, capacity)
     return [({int(lengths[i]): n for i, n in chosen.items()}, times) for chosen, times in plan]
 
 

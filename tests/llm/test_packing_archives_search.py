@@ -62,6 +62,18 @@ def test_plan_fills_sequences():
     assert packed == histogram and sum(times for _, times in plan) == 85
 
 
+@pytest.mark.parametrize("times", [1, 40])
+def test_priced_configurations_place_most_pieces(times):
+    random = np.random.default_rng(5)
+    drawn = np.minimum(random.lognormal(6.3, 1.1, 12_000).astype(int) + 1, 2048)
+    lengths, counts = np.unique(drawn, return_counts=True)
+    left = counts * times
+    sequence_packing.priced_sequences(lengths, left, 2048)
+    assert (left >= 0).all() and left.sum() < 0.5 * times * len(drawn)
+    plan = sequence_packing.packing_plan(dict(zip(lengths.tolist(), (counts * times).tolist())))
+    assert sum(n for _, n in plan) <= 1.0005 * -(-int(drawn.sum()) * times // 2048) + 1
+
+
 PAGE_HTML = ["<p>one</p>", None, "", "long page " * 30, "long page " * 30, "tiny", "tiny", "quotes a record\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 3, "é日\r\n\r\n" * 40]
 
 
