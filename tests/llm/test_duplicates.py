@@ -3,6 +3,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -26,10 +27,11 @@ def test_exact_copies_after_white_space(spark):
     assert block_naming.exact_duplicates(documents(spark, [])).count() == 0
 
 
-def test_names_tell_texts_apart_whatever_their_hash(spark):
+@pytest.mark.parametrize("block_hash", [F.xxhash64, lambda block: F.length(block).cast("long"), lambda block: F.lit(7)])
+def test_names_tell_texts_apart_whatever_their_hash(spark, block_hash):
     texts = ["ab" * 10, "ab" * 9 + "ba", "ab" * 10, "ab", "abc", ""]
     rows = spark.createDataFrame([(i, 1, 1, t) for i, t in enumerate(texts)], "doc_id long, n_chars int, hash long, text string")
-    names = {r.doc_id: (r.n_blocks, r.name) for r in block_naming.text_identities(rows, block_chars=3).collect()}
+    names = {r.doc_id: (r.n_blocks, r.name) for r in block_naming.text_identities(rows, 3, block_hash).collect()}
     assert names[0] == names[2] and len(set(names.values())) == 5
 
 
