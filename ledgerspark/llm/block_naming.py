@@ -25,7 +25,8 @@ KEY = ["doc_id", "n_chars", "hash"]
 
 def normalized_text(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    # Single spaces, by far the most runs, are not matched, as they stay as they are.
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
 
 
 def text_identities(texts: DataFrame, block_chars: int = BLOCK_CHARS, block_hash: Callable[[str], Column] = F.xxhash64) -> DataFrame:
@@ -37,7 +38,8 @@ def text_identities(texts: DataFrame, block_chars: int = BLOCK_CHARS, block_hash
     blocks = F.regexp_extract_all("text", F.lit("(?s).{1,%d}" % block_chars), F.lit(0))
     blocks = F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(blocks)
     pieces = texts.select(*KEY, blocks.alias("blocks"))
-    pieces = pieces.select(*KEY, F.size("blocks").alias("n_blocks"), F.posexplode("blocks").alias("at", "block"))
+    # No text is without blocks. The plain explode would filter for that first, and cut every text twice.
+    pieces = pieces.select(*KEY, F.size("blocks").alias("n_blocks"), F.posexplode_outer("blocks").alias("at", "block"))
     level = _named_blocks(pieces.withColumn("block_hash", block_hash("block")))
     named = level.where("n_blocks = 1").select(*KEY, "n_blocks", "name")
     width = level.agg(F.max("n_blocks")).first()[0] or 1
