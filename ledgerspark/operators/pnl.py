@@ -17,8 +17,13 @@ SUBTOTAL_LINES = (3, 5, 7, 10)
 
 
 def pnl_tree_flatten(pnl_tree: DataFrame) -> DataFrame:
-    """One row per category two levels down; the first occurrence in tree order wins."""
-    t = pnl_tree.select(F.monotonically_increasing_id().alias("_row"), "description", "subitems")
+    """One row per category two levels down; the first occurrence in tree order wins.
+
+    The order of the groups is that of ``position`` if there is such a column,
+    else that of the rows as they come.
+    """
+    row = F.col("position") if "position" in pnl_tree.columns else F.monotonically_increasing_id()
+    t = pnl_tree.select(row.alias("_row"), "description", "subitems")
     subs = t.select("_row", "description", F.posexplode("subitems").alias("_sp", "_sub"))
     cats = subs.select(
         "_row", "_sp", "description",

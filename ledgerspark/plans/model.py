@@ -17,7 +17,7 @@ from ..operators import settlements as ST
 from ..operators.filters import filter_installments, filter_realized
 from ..operators.scenario import scenario_state
 from ..sources import storage
-from ..sources.feeds import Feeds
+from ..sources.feeds import Feeds, in_file_order
 from .parallel import run_all
 
 
@@ -39,6 +39,11 @@ REPORT_COLUMNS = [
 ]
 
 
+# Where a published run keeps its ``report_sums``.
+SUMS_FOLDER = "_sums"
+SUMS = ["daily_installments", "daily_realized", "daily_shares", "customer_unpaid"]
+
+
 def daily_installments(installments: DataFrame) -> DataFrame:
     """Unpaid amounts per side, status and due day."""
     return installments.groupBy("kind", "status", "due_date").agg(F.sum("unpaid").alias("unpaid"))
@@ -50,6 +55,21 @@ def daily_realized(realized: DataFrame) -> DataFrame:
         F.sum("net").alias("net"), F.sum("realized_net").alias("realized_net"))
 
 
+def daily_shares(shares: DataFrame) -> DataFrame:
+    """Category shares per side, statement group and due day."""
+    return shares.groupBy("kind", "pnl_group", "due_date").agg(F.sum("share").alias("share"))
+
+
+def report_sums(installments: DataFrame, realized: DataFrame, category_dim: DataFrame) -> dict[str, DataFrame]:
+    """All that unfiltered cash and scenario reports need of the facts; a mart keeps it beside them."""
+    return dict(zip(SUMS, [
+        daily_installments(installments),
+        daily_realized(realized),
+        daily_shares(pnl.pnl_shares(installments, category_dim)),
+        revenue.customer_monthly_unpaid(installments),
+    ]))
+
+
 @dataclass
 class DailyFlows:
     """Daily sums of all flows, of the selected flows, and the scenario where one is asked for."""
@@ -104,6 +124,8 @@ class FinanceModel:
         self.__dict__["settlements"] = read(f"{run}/fact_settlements")
         self.__dict__["realized"] = read(f"{run}/fact_realized_flow")
         self.__dict__["category_dim"] = read(f"{run}/dim_category")
+        for name in SUMS:
+            self.__dict__[name] = read(f"{run}/{SUMS_FOLDER}/{name}")
         landed = storage.read_json(self.spark, f"{run}/manifest.json")["landed"]
         self.feeds = Feeds(self.spark, landed["root"], required=landed["feeds"])
 
@@ -128,7 +150,7 @@ class FinanceModel:
         if self.mart is None:
             self.installments.select(*REPORT_COLUMNS).write.parquet(f"{folder}/installments_current")
             self.__dict__["installments"] = self.spark.read.parquet(f"{folder}/installments_current")
-            for name in ("realized", "shares", "renewal_intervals"):
+            for name in ("realized", "shares", "renewal_intervals", *SUMS):
                 self.__dict__.pop(name, None)
 
     def by_day(self, scenario: bool = False, centers=(), categories=()) -> "DailyFlows":
@@ -136,11 +158,15 @@ class FinanceModel:
 
         A composite report takes a dozen figures from the same flows. They are
         reduced to a few rows per calendar day first, whose size does not grow
-        with the number of installments, and every figure then reads those.
+        with the number of installments, and every figure then reads those. A
+        mart has the sums of all flows already.
         """
         stage = storage.new_run_dir(self.spark, "daily_flows")
         self.rank_versions_once(stage)
-        tables = {"installments": daily_installments(self.installments), "realized": daily_realized(self.realized)}
+        tables = {"installments": self.daily_installments, "realized": self.daily_realized}
+        ready = {}
+        if self.mart is not None:
+            ready, tables = tables, {}
         if centers or categories:
             tables["flow_installments"] = daily_installments(
                 filter_installments(self.installments, centers, categories))
@@ -152,16 +178,32 @@ class FinanceModel:
             df.write.parquet(f"{stage}/{name}")
             return self.spark.read.parquet(f"{stage}/{name}")
 
-        written = run_all({name: (lambda n=name, d=df: staged(n, d)) for name, df in tables.items()})
+        written = ready | run_all({name: (lambda n=name, d=df: staged(n, d)) for name, df in tables.items()})
         return DailyFlows(**{"flow_installments": written["installments"], "flow_realized": written["realized"]} | written)
 
+    @cached_property
+    def daily_installments(self) -> DataFrame:
+        return daily_installments(self.installments)
+
+    @cached_property
+    def daily_realized(self) -> DataFrame:
+        return daily_realized(self.realized)
+
+    @cached_property
+    def daily_shares(self) -> DataFrame:
+        return daily_shares(self.shares)
+
+    @cached_property
+    def customer_unpaid(self) -> DataFrame:
+        return revenue.customer_monthly_unpaid(self.installments)
+
     @property
     def balances(self) -> DataFrame:
         return self.feeds.account_balances
 
     @cached_property
     def category_dim(self) -> DataFrame:
-        return pnl.category_dimension(self.feeds.categories, self.feeds.pnl_tree)
+        return pnl.category_dimension(self.feeds.categories, in_file_order(self.feeds.pnl_tree))
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -179,4 +221,4 @@ class FinanceModel:
     @cached_property
     def renewal_intervals(self) -> DataFrame:
         elig = C.eligible_contracts(self.contract_terms, self.scenario)
-        return C.renewal_gap_detection(elig, revenue.customer_monthly_unpaid(self.installments))
+        return C.renewal_gap_detection(elig, self.customer_unpaid)

@@ -15,6 +15,7 @@ from ..operators import pnl, revenue, scenario as SC, scenario_cash as SCC, sett
 from ..operators.filters import filter_installments, filter_realized, filtered_items
 from ..operators.rows import one_row
 from ..sources import pages, windowed
+from ..sources.feeds import in_file_order
 from .model import FinanceModel
 
 AS_OF, YEAR, MONTH = S.DEFAULT_AS_OF, S.DEFAULT_YEAR, S.DEFAULT_MONTH
@@ -90,7 +91,7 @@ def approx_monthly_clients(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def pnl_tree_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return pnl.pnl_tree_flatten(_m(spark, root).feeds.pnl_tree)
+    return pnl.pnl_tree_flatten(in_file_order(_m(spark, root).feeds.pnl_tree))
 
 
 def category_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +228,9 @@ def cash_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=M
     """The cash page's fourteen headline figures in one row."""
     m = _m(spark, root, as_of)
     d = m.by_day(centers=centers, categories=categories)
-    shares = pnl.pnl_shares(filter_installments(m.installments, centers, categories), m.category_dim)
+    shares = m.daily_shares
+    if centers or categories:
+        shares = pnl.pnl_shares(filter_installments(m.installments, centers, categories), m.category_dim)
     pos = cash.cash_position(m.balances, d.settlements).select("balance", "last_paid_date")
     hyb = cash.hybrid_month_cash(d.flow_installments, d.flow_realized, as_of, year, month)
     oro = cash._open_realized_overdue_wide(d.flow_installments, d.flow_realized, d.installments, as_of, year, month)

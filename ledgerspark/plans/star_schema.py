@@ -19,8 +19,9 @@ from ..operators import dimensions as D
 from ..operators import installments as I
 from ..operators import settlements as ST
 from ..sources import pages, storage
+from .model import SUMS_FOLDER, report_sums
 from .parallel import run_all
-from ..sources.feeds import Feeds, feed_path
+from ..sources.feeds import Feeds, feed_path, in_file_order
 from ..sources.schemas import FEED_SCHEMAS
 from ..operators import contracts as C, pnl
 
@@ -54,6 +55,7 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
     The installment and settlement current states feed six tables each, so
     they are written once to a staging folder of the run and read back: later
     tables reuse the materialized rows instead of recomputing the de-duplication.
+    The sums that most cash reports need are kept beside the tables.
     """
     f = Feeds(spark, landed_root)
     stage = f"{run_dir}/_staging"
@@ -70,7 +72,7 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
         C.contract_backfill(f.contracts, f.contract_sales, as_of), C.contract_sales_metrics(f.contract_sales)
     )
     tables = {
-        "dim_category": pnl.category_dimension(f.categories, f.pnl_tree),
+        "dim_category": pnl.category_dimension(f.categories, in_file_order(f.pnl_tree)),
         "dim_pnl_tree": f.pnl_tree,
         "dim_cost_center": f.cost_centers,
         "dim_financial_account": pages.financial_accounts_dimension(f.feed_pages),
@@ -89,6 +91,8 @@ def build_star_schema(spark: SparkSession, landed_root: str, run_dir: str, as_of
     }
     written = run_all({name: (lambda n=name: _write(tables[n], f"{run_dir}/{n}", n)) for name in STAR_TABLES})
     counts.extend(written.items())
+    sums = report_sums(installments, *(spark.read.parquet(f"{run_dir}/{n}") for n in ("fact_realized_flow", "dim_category")))
+    run_all({name: (lambda n=name: sums[n].write.parquet(f"{run_dir}/{SUMS_FOLDER}/{n}")) for name in sums})
     return counts
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from .schemas import FEED_SCHEMAS
@@ -32,6 +33,18 @@ def read_feed(spark: SparkSession, root: str, name: str, required: bool = False)
         raise
 
 
+def in_file_order(table: DataFrame) -> DataFrame:
+    """Adds ``position``, which sorts rows by file name and place in the file.
+
+    Spark reads large files first and splits them, so the order in which rows
+    come says nothing once a table has several files. An absent feed has no
+    rows and gets no ``position``.
+    """
+    if not table.inputFiles():
+        return table
+    return table.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("position"))
+
+
 class Feeds:
     """Lazy accessor for the feeds of one landed root: ``Feeds(spark, root).receivables``.
 

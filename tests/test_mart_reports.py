@@ -5,6 +5,8 @@ import tempfile
 import pytest
 
 from ledgerspark.plans import jobs, reports
+from ledgerspark.plans.model import FinanceModel
+from ledgerspark.sources.schemas import FEED_SCHEMAS
 
 from .compare import norm
 from .conftest import data_dir
@@ -31,3 +33,32 @@ def test_report_over_mart_equals_landed(spark, mart, name):
     a = sorted((repr(norm(list(r))) for r in landed.collect()))
     b = sorted((repr(norm(list(r))) for r in published.collect()))
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["cash_summary", "daily_cash_series", "scenario_summary"])
+def test_unfiltered_cash_reports_over_a_mart_need_no_facts(spark, mart, name, monkeypatch):
+    expected = getattr(reports, name)(spark, mart).collect()
+
+    def without_facts(*args):
+        model = FinanceModel(*args)
+        model.installments = model.settlements = model.realized = None
+        return model
+
+    monkeypatch.setattr(reports, "_m", without_facts)
+    assert getattr(reports, name)(spark, mart).collect() == expected
+
+
+def test_filtered_summary_over_mart_equals_landed(spark, mart):
+    landed, published = (reports.cash_summary(spark, root, categories=("Payroll",)).collect() for root in (data_dir("sf0.001"), mart))
+    assert norm(list(landed[0])) == norm(list(published[0]))
+
+
+def test_statement_tree_keeps_its_order_in_several_files(spark, tmp_path):
+    """Made-up tree: the second file is the larger one, which Spark reads first."""
+    schema = FEED_SCHEMAS["pnl_tree"]
+    for n, (group, more) in enumerate([("First", 0), ("Second", 500)]):
+        categories = [{"id": "shared"}] + [{"id": f"{group}{i}"} for i in range(more)]
+        rows = [{"description": group, "subitems": [{"description": "Sub", "categories": categories}]}]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / f"pnl_tree.parquet/part={n}"))
+    flat = reports.pnl_tree_flatten(spark, str(tmp_path))
+    assert flat.where("category_id = 'shared'").first().pnl_group == "First" and flat.count() == 501
