@@ -124,7 +124,8 @@ class FinanceModel:
         self.__dict__["settlements"] = read(f"{run}/fact_settlements")
         self.__dict__["realized"] = read(f"{run}/fact_realized_flow")
         self.__dict__["category_dim"] = read(f"{run}/dim_category")
-        for name in SUMS:
+        # A run published without sums has them taken from its facts.
+        for name in SUMS if storage.exists(self.spark, f"{run}/{SUMS_FOLDER}") else []:
             self.__dict__[name] = read(f"{run}/{SUMS_FOLDER}/{name}")
         landed = storage.read_json(self.spark, f"{run}/manifest.json")["landed"]
         self.feeds = Feeds(self.spark, landed["root"], required=landed["feeds"])

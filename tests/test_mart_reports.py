@@ -4,8 +4,7 @@ import tempfile
 
 import pytest
 
-from ledgerspark.plans import jobs, reports
-from ledgerspark.plans.model import FinanceModel
+from ledgerspark.plans import jobs, model, reports
 from ledgerspark.sources.schemas import FEED_SCHEMAS
 
 from .compare import norm
@@ -40,14 +39,20 @@ def test_unfiltered_cash_reports_over_a_mart_need_no_facts(spark, mart, name, mo
     expected = getattr(reports, name)(spark, mart).collect()
 
     def without_facts(*args):
-        model = FinanceModel(*args)
-        model.installments = model.settlements = model.realized = None
-        return model
+        m = model.FinanceModel(*args)
+        m.installments = m.settlements = m.realized = None
+        return m
 
     monkeypatch.setattr(reports, "_m", without_facts)
     assert getattr(reports, name)(spark, mart).collect() == expected
 
 
+def test_mart_without_sums_gives_the_same_summary(spark, mart, monkeypatch):
+    expected = reports.cash_summary(spark, mart).collect()
+    monkeypatch.setattr(model, "SUMS_FOLDER", "absent")
+    assert reports.cash_summary(spark, mart).collect() == expected
+
+
 def test_filtered_summary_over_mart_equals_landed(spark, mart):
     landed, published = (reports.cash_summary(spark, root, categories=("Payroll",)).collect() for root in (data_dir("sf0.001"), mart))
     assert norm(list(landed[0])) == norm(list(published[0]))
