@@ -42,16 +42,28 @@ def version_keys() -> list:
     return version_order() + [F.col("completeness").desc(), F.col("tie_break").desc()]
 
 
-def landed_side(raw: DataFrame, kind: str) -> DataFrame:
-    """Landed rows of one side with ``kind``, the party under one name and the version keys."""
+VERSION_COLUMNS = ["kind", "id", "created_at", "updated_at", "completeness", "tie_break"]
+
+
+def landed_versions(raw: DataFrame, kind: str) -> DataFrame:
+    """Landed rows of one side as they are ranked and stored: keys, stamps and one struct of all landed values.
+
+    The struct both breaks ties and holds the values to type, so they move only once.
+    """
     party = "customer" if kind == S.RECEIVABLE else "supplier"
-    return raw.select(
-        F.lit(kind).alias("kind"), *[c for c in raw.columns if c != party], F.col(party).alias("party"),
-    ).select("*", completeness().alias("completeness"), tie_break().alias("tie_break"))
+    return raw.withColumnRenamed(party, "party").select(
+        F.lit(kind).alias("kind"), "id", "created_at", "updated_at",
+        completeness().alias("completeness"), tie_break().alias("tie_break"),
+    )
+
+
+def typed_versions(versions: DataFrame) -> DataFrame:
+    """The installment columns of :func:`landed_versions` rows."""
+    return versions.select(*VERSION_COLUMNS, "tie_break.*").select(*typed_columns())
 
 
 def typed_columns() -> list:
-    """Typing of landed columns (after :func:`landed_side`) into the installment columns."""
+    """Typing of landed columns, the party under one name, into the installment columns."""
     name = F.trim(F.col("party.name"))
     doc = F.coalesce(F.col("composition.gross"), F.col("value"), F.lit(0)).cast("decimal(18,2)")
     return [
@@ -84,12 +96,12 @@ def type_installments(raw: DataFrame, kind: str) -> DataFrame:
     for payables (party = supplier). ``completeness`` and ``tie_break`` keep
     the landed-version ordering keys for later merges.
     """
-    return landed_side(raw, kind).select(*typed_columns())
+    return typed_versions(landed_versions(raw, kind))
 
 
-def current_installments(typed: DataFrame) -> DataFrame:
-    """Newest version per (kind, id); among equal timestamps the most complete one."""
-    return first_per_key(typed, ["kind", "id"], version_keys())
+def current_installments(versions: DataFrame) -> DataFrame:
+    """Newest version per (kind, id), typed or not; among equal timestamps the most complete one."""
+    return first_per_key(versions, ["kind", "id"], version_keys())
 
 
 def overdue_flag(as_of: dt.date, exempt=S.OVERDUE_EXEMPT_STATUSES):
@@ -108,9 +120,8 @@ def installment_ingest(receivables: DataFrame, payables: DataFrame, as_of=S.DEFA
     typed, so date parsing runs once per installment, after the shuffle.
     """
     as_of = as_date(as_of)
-    landed = landed_side(receivables, S.RECEIVABLE).unionByName(landed_side(payables, S.PAYABLE))
-    newest = first_per_key(landed, ["kind", "id"], version_keys())
-    return newest.select(*typed_columns()).select(*INSTALLMENT_COLUMNS, overdue_flag(as_of).alias("overdue"))
+    landed = landed_versions(receivables, S.RECEIVABLE).unionByName(landed_versions(payables, S.PAYABLE))
+    return typed_versions(current_installments(landed)).select(*INSTALLMENT_COLUMNS, overdue_flag(as_of).alias("overdue"))
 
 
 def date_quality(receivables: DataFrame, payables: DataFrame) -> DataFrame:

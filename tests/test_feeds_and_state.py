@@ -6,11 +6,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.installments import installment_ingest
+from ledgerspark.operators.installments import VERSION_COLUMNS, installment_ingest, landed_versions
 from ledgerspark.plans import jobs, reports
 from ledgerspark.sources import warehouse
 from ledgerspark.sources.feeds import Feeds
-from ledgerspark.sources.state_table import CurrentStateTable
+from ledgerspark.sources.state_table import CurrentStateTable, newest_by_bucket
 from ledgerspark.streaming import installments as stream_inst
 
 from .builders import installment, land
@@ -130,3 +130,14 @@ def test_small_batch_rewrites_only_its_bucket(spark):
     assert len(changed) == 1
     rows = {r.id: r.total for r in table.current().collect()}
     assert len(rows) == 40 and float(rows["x3"]) == 99.0
+
+
+def test_state_rows_move_once_and_are_stored_as_they_landed(spark):
+    root = land(spark, receivables=_versions(), payables=[])
+    versions = landed_versions(Feeds(spark, root).receivables, "RECEITA")
+    plan = newest_by_bucket(versions, 8)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    table = CurrentStateTable(spark, tempfile.mkdtemp(prefix="state-"), buckets=8)
+    table.apply(versions, "all")
+    folder = next(iter(table._commits()[-1]["buckets"].values()))
+    assert spark.read.parquet(f"{table.root}/{folder}").columns == VERSION_COLUMNS
