@@ -62,12 +62,17 @@ class Feeds:
         raise AttributeError(name)
 
 
-def read_feed_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """The feed as a file stream: its folder of part files, or the single landed file."""
+def read_feed_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The feed as a file stream: its folder of part files, or the single landed file.
+
+    A micro-batch takes all files that are new, or at most ``files_per_trigger``.
+    """
     from . import storage
 
     path = feed_path(root, name)
-    reader = spark.readStream.schema(FEED_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(FEED_SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if storage.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

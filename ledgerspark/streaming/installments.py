@@ -1,17 +1,20 @@
 """Current-state installments maintained from landed versions read as a stream.
 
-Each micro-batch is typed and merged into a :class:`CurrentStateTable` by
+Each micro-batch is merged into a :class:`CurrentStateTable` by
 (kind, id), newest version winning. Progress is checkpointed by Structured
 Streaming; a micro-batch replayed after a restart carries the same epoch id,
 which the table recognises as applied, so nothing is lost or counted twice.
-Late rows older than the stored version never replace it.
+Late rows older than the stored version never replace it. All that landed since
+the last run is one micro-batch unless a number of files is given: each batch
+rewrites the buckets it touches, so many small ones would write the table anew
+each time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from .. import settings as S
-from ..operators.installments import type_installments
+from ..operators.installments import landed_versions, type_installments
 from ..sources.feeds import read_feed_stream
 from ..sources.schemas import FEED_SCHEMAS
 from ..sources.state_table import CurrentStateTable
@@ -19,9 +22,9 @@ from ..sources.state_table import CurrentStateTable
 OUTPUT_COLUMNS = ["kind", "id", "status", "due_date", "paid_date", "updated_at", "total", "paid", "unpaid"]
 
 
-def installment_versions_stream(spark: SparkSession, landed_root: str, files_per_trigger: int = 1) -> DataFrame:
+def installment_versions_stream(spark: SparkSession, landed_root: str, files_per_trigger: int | None = None) -> DataFrame:
     def side(name, kind):
-        return type_installments(read_feed_stream(spark, landed_root, name, files_per_trigger), kind)
+        return landed_versions(read_feed_stream(spark, landed_root, name, files_per_trigger), kind)
 
     return side("receivables", S.RECEIVABLE).unionByName(side("payables", S.PAYABLE))
 

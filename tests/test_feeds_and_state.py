@@ -141,3 +141,14 @@ def test_state_rows_move_once_and_are_stored_as_they_landed(spark):
     table.apply(versions, "all")
     folder = next(iter(table._commits()[-1]["buckets"].values()))
     assert spark.read.parquet(f"{table.root}/{folder}").columns == VERSION_COLUMNS
+
+
+def test_stream_writes_the_table_once_however_many_files_landed(spark):
+    root = tempfile.mkdtemp(prefix="landed-")
+    for n in range(3):
+        part = land(spark, receivables=[installment(id="a", total=n, updated=dt.datetime(2025, 6, n + 1))], payables=[])
+        for name in ("receivables", "payables"):
+            getattr(Feeds(spark, part), name).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+    table = stream_inst.run_installment_stream(spark, root, f"{root}/state", f"{root}/checkpoint")
+    assert len(table._commits()) == 1
+    assert [float(r.total) for r in stream_inst.current_state(table).collect()] == [2.0]
