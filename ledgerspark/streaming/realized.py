@@ -3,7 +3,9 @@
 Repeated settlement ids are dropped by streaming de-duplication (state keyed
 by id), then rows are aggregated per (paid_date, event_type) with no
 watermark, so a row arriving weeks after its payment day still updates that
-day. Each micro-batch publishes the complete aggregate as a new snapshot;
+day. All files that landed since the last run are one micro-batch, so the tasks
+and their reports to the driver don't grow with the number of files. Each
+micro-batch publishes the complete aggregate as a new snapshot;
 a batch replayed after a restart overwrites nothing and re-publishes the same
 rows.
 """

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.installments import VERSION_COLUMNS, installment_ingest, landed_versions
 from ledgerspark.plans import jobs, reports
-from ledgerspark.sources import warehouse
+from ledgerspark.sources import storage, warehouse
 from ledgerspark.sources.feeds import Feeds
 from ledgerspark.sources.state_table import CurrentStateTable, newest_by_bucket
 from ledgerspark.streaming import installments as stream_inst
+from ledgerspark.streaming import realized as stream_real
 
-from .builders import installment, land
+from .builders import installment, land, settlement
 
 
 def page(feed, batch, n, payload, fetched=0):
@@ -91,8 +92,6 @@ def test_installment_stream_restart_gives_same_rows(spark):
 
 
 def test_realized_stream_counts_repeats_once(spark):
-    from .builders import settlement
-
     s1 = settlement("a", "2025-06-01", 10, event_type=" receita", id="s1")
     rows = [s1, dict(s1), settlement("b", "2025-06-01", 5, event_type="RECEITA"),
             settlement("c", None, 7, event_type=None), settlement("d", "2025-06-02", 1, event_type=None)]
@@ -152,3 +151,14 @@ def test_stream_writes_the_table_once_however_many_files_landed(spark):
     table = stream_inst.run_installment_stream(spark, root, f"{root}/state", f"{root}/checkpoint")
     assert len(table._commits()) == 1
     assert [float(r.total) for r in stream_inst.current_state(table).collect()] == [2.0]
+
+
+def test_realized_stream_publishes_once_however_many_files_landed(spark):
+    root = tempfile.mkdtemp(prefix="landed-")
+    for day in ("2025-06-01", "2025-06-02", "2025-06-01"):
+        part = land(spark, settlements=[settlement("a", day, 10, event_type="RECEITA")])
+        Feeds(spark, part).settlements.coalesce(1).write.mode("append").parquet(f"{root}/settlements.parquet")
+    stream_real.run_realized_stream(spark, root, f"{root}/output", f"{root}/checkpoint")
+    assert storage.published_number(spark, f"{root}/output/_current") == 1
+    got = {r.paid_date.day: r.settlements for r in stream_real.read_realized_daily(spark, f"{root}/output").collect()}
+    assert got == {1: 2, 2: 1}
