@@ -11,6 +11,7 @@ from .. import settings as S
 from ..functions.dates import as_date, month_start
 from ..sources import storage
 from . import reports
+from .model import FinanceModel
 from .parallel import run_all
 
 log = logging.getLogger(__name__)
@@ -31,17 +32,23 @@ def _outlook(df: DataFrame, page: str) -> DataFrame:
 
 def headline_figures(spark: SparkSession, root: str, as_of=S.DEFAULT_AS_OF, year: int = S.DEFAULT_YEAR,
                      month: int = S.DEFAULT_MONTH) -> dict[str, DataFrame]:
-    """Every headline figure of the cash, scenario, revenue and statement pages, unfiltered, by report."""
+    """Every headline figure of the cash, scenario, revenue and statement pages, unfiltered, by report.
+
+    All reports share one model, so landed versions are ranked once for them.
+    """
     as_of, first = as_date(as_of), month_start(year, month)
+    model = FinanceModel(spark, root, as_of)
+    model.keep_sums(storage.new_run_dir(spark, "baseline_sums"))
     return {
         "cash_summary": _columns_as_rows(
-            reports.cash_summary(spark, root, as_of, year, month).drop("last_paid_date"), "CASH", first),
-        "cash_outlook": _outlook(reports.four_month_outlook(spark, root, as_of), "CASH"),
+            reports.cash_summary(spark, root, as_of, year, month, model=model).drop("last_paid_date"), "CASH", first),
+        "cash_outlook": _outlook(reports.four_month_outlook(spark, root, as_of, model=model), "CASH"),
         "scenario_summary": _columns_as_rows(
-            reports.scenario_summary(spark, root, as_of, year, month), "SCENARIO", first),
-        "scenario_outlook": _outlook(reports.scenario_outlook(spark, root, as_of), "SCENARIO"),
-        "recurring_revenue": _columns_as_rows(reports.recurring_revenue(spark, root, year, month), "REVENUE", first),
-        "statement": reports.statement_lines(spark, root, year).select(
+            reports.scenario_summary(spark, root, as_of, year, month, model=model), "SCENARIO", first),
+        "scenario_outlook": _outlook(reports.scenario_outlook(spark, root, as_of, model=model), "SCENARIO"),
+        "recurring_revenue": _columns_as_rows(
+            reports.recurring_revenue(spark, root, year, month, model=model), "REVENUE", first),
+        "statement": reports.statement_lines(spark, root, year, model=model).select(
             F.lit("STATEMENT").alias("page"), "item", F.lit(month_start(year, 1)).alias("month"), "value"),
     }
 

@@ -101,6 +101,8 @@ class FinanceModel:
         self.as_of = as_date(as_of)
         self.feeds = Feeds(spark, root)
         self.mart = self._published_run(root)
+        # Whether versions are ranked and sums stored already, so that reports only read them.
+        self.sums_kept = self.mart is not None
         if self.mart is not None:
             self._load_mart(self.mart)
 
@@ -148,25 +150,37 @@ class FinanceModel:
         A report that uses installments in several ways would otherwise rank all
         landed versions for each. A mart holds them ranked, so nothing is written.
         """
-        if self.mart is None:
+        if not self.sums_kept:
             self.installments.select(*REPORT_COLUMNS).write.parquet(f"{folder}/installments_current")
             self.__dict__["installments"] = self.spark.read.parquet(f"{folder}/installments_current")
             for name in ("realized", "shares", "renewal_intervals", *SUMS):
                 self.__dict__.pop(name, None)
 
+    def keep_sums(self, folder: str) -> None:
+        """Write the newest installment versions and the ``report_sums`` once, for several reports that share this model."""
+        self.rank_versions_once(folder)
+        if not self.sums_kept:
+            sums = report_sums(self.installments, self.realized, self.category_dim)
+            self.__dict__.update(run_all({name: (lambda n=name, d=df: self._staged(f"{folder}/{n}", d)) for name, df in sums.items()}))
+            self.sums_kept = True
+
+    def _staged(self, path: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def by_day(self, scenario: bool = False, centers=(), categories=()) -> "DailyFlows":
         """The flows that composite cash reports need, summed per day and written once.
 
         A composite report takes a dozen figures from the same flows. They are
         reduced to a few rows per calendar day first, whose size does not grow
         with the number of installments, and every figure then reads those. A
-        mart has the sums of all flows already.
+        mart, or a model that keeps its sums, has those of all flows already.
         """
         stage = storage.new_run_dir(self.spark, "daily_flows")
         self.rank_versions_once(stage)
         tables = {"installments": self.daily_installments, "realized": self.daily_realized}
         ready = {}
-        if self.mart is not None:
+        if self.sums_kept:
             ready, tables = tables, {}
         if centers or categories:
             tables["flow_installments"] = daily_installments(
@@ -175,11 +189,7 @@ class FinanceModel:
         if scenario:
             tables |= {"scenario": self.scenario, "renewal_intervals": self.renewal_intervals}
 
-        def staged(name: str, df: DataFrame) -> DataFrame:
-            df.write.parquet(f"{stage}/{name}")
-            return self.spark.read.parquet(f"{stage}/{name}")
-
-        written = ready | run_all({name: (lambda n=name, d=df: staged(n, d)) for name, df in tables.items()})
+        written = ready | run_all({name: (lambda n=name, d=df: self._staged(f"{stage}/{n}", d)) for name, df in tables.items()})
         return DailyFlows(**{"flow_installments": written["installments"], "flow_realized": written["realized"]} | written)
 
     @cached_property

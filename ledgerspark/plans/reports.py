@@ -22,6 +22,7 @@ AS_OF, YEAR, MONTH = S.DEFAULT_AS_OF, S.DEFAULT_YEAR, S.DEFAULT_MONTH
 
 
 def _m(spark, root, as_of=AS_OF) -> FinanceModel:
+    """The model of one report. Some reports take a ``model`` instead, so that several share what it has written."""
     return FinanceModel(spark, root, as_of)
 
 
@@ -206,8 +207,11 @@ def committed_monthly_series(spark: SparkSession, root: str, year=YEAR) -> DataF
     return cash.committed_monthly_series(_m(spark, root).installments, year)
 
 
-def four_month_outlook(spark: SparkSession, root: str, as_of=AS_OF, centers=(), categories=()) -> DataFrame:
-    m = _m(spark, root, as_of)
+def four_month_outlook(spark: SparkSession, root: str, as_of=AS_OF, centers=(), categories=(),
+                       model: FinanceModel | None = None) -> DataFrame:
+    m = model or _m(spark, root, as_of)
+    if m.sums_kept and not (centers or categories):
+        return cash.four_month_outlook(m.daily_installments, m.daily_realized, as_of)
     return cash.four_month_outlook(
         filter_installments(m.installments, centers, categories),
         filter_realized(m.realized, centers, categories), as_of,
@@ -224,9 +228,9 @@ def expense_structure(spark: SparkSession, root: str, year=YEAR, month=MONTH,
 
 
 def cash_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
-                 centers=(), categories=()) -> DataFrame:
+                 centers=(), categories=(), model: FinanceModel | None = None) -> DataFrame:
     """The cash page's fourteen headline figures in one row."""
-    m = _m(spark, root, as_of)
+    m = model or _m(spark, root, as_of)
     d = m.by_day(centers=centers, categories=categories)
     shares = m.daily_shares
     if centers or categories:
@@ -254,8 +258,9 @@ def filtered_installments(spark: SparkSession, root: str, centers=("Support",),
 
 # ---------------------------------------------------------------- revenue and rankings
 
-def recurring_revenue(spark: SparkSession, root: str, year=YEAR, month=MONTH, centers=(), categories=()) -> DataFrame:
-    m = _m(spark, root)
+def recurring_revenue(spark: SparkSession, root: str, year=YEAR, month=MONTH, centers=(), categories=(),
+                      model: FinanceModel | None = None) -> DataFrame:
+    m = model or _m(spark, root)
     return revenue.recurring_revenue(
         m.feeds.contract_sales, filter_installments(m.installments, centers, categories), year, month
     )
@@ -294,8 +299,8 @@ def pnl_history_by_year(spark: SparkSession, root: str) -> DataFrame:
     return pnl.pnl_history_by_year(_m(spark, root).shares)
 
 
-def statement_lines(spark: SparkSession, root: str, year=YEAR) -> DataFrame:
-    return pnl.statement_lines(pnl.income_statement(_m(spark, root).shares, year))
+def statement_lines(spark: SparkSession, root: str, year=YEAR, model: FinanceModel | None = None) -> DataFrame:
+    return pnl.statement_lines(pnl.income_statement((model or _m(spark, root)).shares, year))
 
 
 def rule_of_40(spark: SparkSession, root: str, year=YEAR) -> DataFrame:
@@ -341,16 +346,17 @@ def projection_series(spark: SparkSession, root: str, year=YEAR) -> DataFrame:
     return SC.projection_series(_m(spark, root).scenario, year)
 
 
-def scenario_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH) -> DataFrame:
-    m = _m(spark, root, as_of)
+def scenario_summary(spark: SparkSession, root: str, as_of=AS_OF, year=YEAR, month=MONTH,
+                     model: FinanceModel | None = None) -> DataFrame:
+    m = model or _m(spark, root, as_of)
     d = m.by_day(scenario=True)
     hyb = cash.hybrid_month_cash(d.installments, d.realized, as_of, year, month)
     run = cash.cash_runway(d.installments, m.balances, as_of)
     return SCC.scenario_summary(hyb, run, d.scenario, d.renewal_intervals, year, month)
 
 
-def scenario_outlook(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    m = _m(spark, root, as_of)
+def scenario_outlook(spark: SparkSession, root: str, as_of=AS_OF, model: FinanceModel | None = None) -> DataFrame:
+    m = model or _m(spark, root, as_of)
     d = m.by_day(scenario=True)
     base = cash.four_month_outlook(d.installments, d.realized, as_of)
     return SCC.scenario_outlook(base, d.scenario, d.renewal_intervals, as_of)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.operators.installments import installment_changes, installment_ingest
 from ledgerspark.operators.keys import rank_by_amount
 from ledgerspark.plans import jobs, reports
-from ledgerspark.plans.baseline import changed_figures
+from ledgerspark.plans.baseline import changed_figures, headline_figures
 from ledgerspark.sources.feeds import Feeds
 
 from .builders import balances, installment, land, money, settlement
@@ -144,3 +144,10 @@ def test_baseline_lists_every_figure_and_reports_changes(spark, tmp_path):
     jobs.kpi_baseline(spark, data_dir("sf0.001"), output_root=str(tmp_path))
     changes = [spark.read.parquet(f"{run}/changes").count() for run in (tmp_path / "runs").iterdir()]
     assert changes == [0, 0]
+
+
+def test_baseline_reports_share_the_ranked_versions(spark):
+    """No report reads and ranks the landed installments again."""
+    root = land(spark, receivables=[installment(total=5)], payables=[installment(total=2)], contract_sales=[])
+    for name, figures in headline_figures(spark, root).items():
+        assert not [f for f in figures.inputFiles() if "receivables.parquet" in f or "payables.parquet" in f], name
