@@ -4,17 +4,21 @@ A landed batch is traced to what it changes: installments whose newest version
 differs from the stored one, settlements not stored yet, and realized flows of
 either. Only the months of those rows are read in full and written anew. All
 facts are published together, and equal what a rebuild from all rows would give.
+Installments are kept as they landed and typed when read, so no value moves twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import settings as S
+from ..functions.amounts import money_or_zero
+from ..functions.dates import parse_date
 from ..operators import installments as I
 from ..operators import pnl
 from ..operators import settlements as ST
+from ..operators.keys import first_per_key
 from ..sources import storage
 from ..sources.monthly_tables import MonthlyTables, month_date, month_key
 from ..sources.schemas import FEED_SCHEMAS
@@ -30,7 +34,15 @@ FACTS = {
 _SIDES = {"fact_receivables": S.RECEIVABLE, "fact_payables": S.PAYABLE}
 
 
-def _months(rows: DataFrame, date: str) -> set[str]:
+def _columns(name: str) -> tuple[Column, Column]:
+    """Date and amount of the stored rows of a fact; those of installments lie in their landed values."""
+    date, amount = FACTS[name]
+    if name in _SIDES:
+        return parse_date(f"tie_break.{date}"), money_or_zero(F.col(f"tie_break.{amount}"))
+    return F.col(date), F.col(amount)
+
+
+def _months(rows: DataFrame, date: Column | str) -> set[str]:
     return {r[0] for r in rows.select(month_key(date)).distinct().collect()}
 
 
@@ -45,11 +57,11 @@ class _Refresh:
         self.spark, self.tables, self.batch = spark, MonthlyTables(spark, root), batch
         self.stage = storage.new_run_dir(spark, "monthly_facts")
         self.changed: dict[str, tuple[set[str], dict[str, dict]]] = {}
-        typed = I.type_installments(self._no_rows("receivables"), S.RECEIVABLE)
+        versions = I.landed_versions(self._no_rows("receivables"), S.RECEIVABLE)
         settlements = ST.settlement_ingest(self._no_rows("settlements"))
         self.schemas = {
-            "fact_receivables": typed.schema, "fact_payables": typed.schema, "fact_settlements": settlements.schema,
-            "fact_realized_flow": ST.realized_flow(settlements, typed).select(*ST.REALIZED_COLUMNS).schema,
+            "fact_receivables": versions.schema, "fact_payables": versions.schema, "fact_settlements": settlements.schema,
+            "fact_realized_flow": ST.realized_flow(settlements, I.typed_versions(versions)).select(*ST.REALIZED_COLUMNS).schema,
         }
 
     def _no_rows(self, feed: str) -> DataFrame:
@@ -64,26 +76,35 @@ class _Refresh:
 
     def stored_with(self, name: str, ids: DataFrame, key: str) -> DataFrame:
         """Stored rows whose ``key`` is among ``ids``: their months are found by that column alone, then read in full."""
-        date = FACTS[name][0]
+        if not self.tables.months(name):
+            return self.stored(name)
+        date = _columns(name)[0].alias("_date")
         wanted = ids.select(F.col("id").alias(key)).distinct()
-        months = _months(self.stored(name).select(key, date).join(wanted, key, "left_semi"), date)
+        months = _months(self.stored(name).select(key, date).join(wanted, key, "left_semi"), "_date")
         return self.stored(name, months).join(wanted, key, "left_semi")
 
     def replace(self, name: str, gone: DataFrame, rows: DataFrame, months: set[str]) -> None:
         """Rewrite some months without the ids in ``gone`` and with ``rows``."""
-        date, amount = FACTS[name]
-        left = self.stored(name, months).join(gone.select("id").distinct(), "id", "left_anti").select(*self.schemas[name].names)
-        content = left.unionByName(rows.where(month_key(date).isin(*months)) if months else rows)
+        date, amount = _columns(name)
+        content = rows.where(month_key(date).isin(*months)) if months else rows
+        if months & self.tables.months(name).keys():
+            left = self.stored(name, months).join(gone.select("id").distinct(), "id", "left_anti")
+            content = left.select(*self.schemas[name].names).unionByName(content)
         self.changed[name] = months, self.tables.write(name, content, date, amount, months)
 
     def installments(self, name: str, feed: str) -> DataFrame:
         """Newest versions of one side that differ from what is stored."""
-        landed = self._staged(f"landed_{feed}", I.current_installments(I.type_installments(self.batch[feed], _SIDES[name])))
+        due = _columns(name)[0]
+        landed = self._staged(f"landed_{feed}", I.current_installments(I.landed_versions(self.batch[feed], _SIDES[name])))
+        if not self.tables.months(name):
+            self.replace(name, landed, landed, _months(landed, due))
+            return landed
         known = self._staged(f"known_{feed}", self.stored_with(name, landed, "id").select(*landed.columns))
-        newest = I.current_installments(known.unionByName(landed))
-        same = _row_hash(known).select("kind", "id", "_hash")
-        changed = self._staged(f"changed_{feed}", _row_hash(newest).join(same, ["kind", "id", "_hash"], "left_anti").select(*landed.columns))
-        months = _months(changed, "due_date") | _months(known.join(changed.select("id"), "id", "left_semi"), "due_date")
+        # A landed version counts only if it ranks before the stored one; equal rows leave that in place.
+        both = known.withColumn("_known", F.lit(True)).unionByName(landed.withColumn("_known", F.lit(False)))
+        newest = first_per_key(both, ["kind", "id"], [*I.version_keys(), F.col("_known").desc()])
+        changed = self._staged(f"changed_{feed}", newest.where("NOT _known").select(*landed.columns))
+        months = _months(changed, due) | _months(known.join(changed.select("id"), "id", "left_semi"), due)
         self.replace(name, changed, changed, months)
         return changed
 
@@ -103,7 +124,7 @@ class _Refresh:
         ids = touched.select(F.col("installment_id").alias("id")).distinct()
         kept = self.stored("fact_receivables").unionByName(self.stored("fact_payables")).join(installments.select("kind", "id"), ["kind", "id"], "left_anti")
         origins = kept.select(*installments.columns).unionByName(installments).join(ids, "id", "left_semi")
-        flows = self._staged("flows", ST.realized_flow(touched, origins).select(*ST.REALIZED_COLUMNS))
+        flows = self._staged("flows", ST.realized_flow(touched, I.typed_versions(origins)).select(*ST.REALIZED_COLUMNS))
         before = self.stored(name, _months(touched, "paid_date")).join(touched.select("id"), "id", "left_semi").select(*flows.columns)
         old, new = _row_hash(before), _row_hash(flows)
         differ = new.join(old, ["id", "_hash"], "left_anti").select("flow_date").union(old.join(new, ["id", "_hash"], "left_anti").select("flow_date"))
@@ -146,7 +167,7 @@ def read_fact(spark: SparkSession, root: str, name: str, months: set[str] | None
     """A published fact, or the given months (``yyyy-MM-01``) of it, as of one refresh (from 0) or the latest."""
     refresh = _Refresh(spark, root, {})
     rows = MonthlyTables(spark, root, number).read(name, refresh.schemas[name], months)
-    return rows.select(*I.INSTALLMENT_COLUMNS) if name in _SIDES else rows
+    return I.typed_versions(rows).select(*I.INSTALLMENT_COLUMNS) if name in _SIDES else rows
 
 
 def _month_figures(spark: SparkSession, root: str, category_dim: DataFrame, number: int) -> DataFrame:

@@ -49,7 +49,7 @@ class MonthlyTables:
         paths = [f"{self.root}/{m['path']}" for key, m in sorted(self.months(name).items()) if months is None or key in months]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, name: str, rows: DataFrame, date: str, amount: str, months: set[str]) -> dict[str, dict]:
+    def write(self, name: str, rows: DataFrame, date: Column, amount: Column, months: set[str]) -> dict[str, dict]:
         """Write the whole new content of some months; returns what is to be published for them.
 
         Months without rows are left out. A month of any size is spread over as

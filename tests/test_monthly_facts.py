@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.installments import VERSION_COLUMNS
 from ledgerspark.operators.pnl import category_dimension
 from ledgerspark.plans import reports
 from ledgerspark.plans.monthly_facts import FACTS, compare_months, read_fact, update_facts
@@ -69,6 +70,14 @@ def test_only_touched_months_change(spark):
     assert files and all("_month=2025-02-01" in f for f in files)
 
 
+def test_installments_are_stored_once_as_they_landed(spark):
+    root = tempfile.mkdtemp(prefix="facts-")
+    land_feeds(spark, root, small(spark, installment("a", due="2025-01-10", total=100)))
+    rows = read_fact(spark, root, "fact_receivables")
+    assert spark.read.parquet(rows.inputFiles()[0]).columns == VERSION_COLUMNS
+    assert [(r.id, r.due_date, float(r.total)) for r in rows.collect()] == [("a", dt.date(2025, 1, 10), 100.0)]
+
+
 def test_moved_figures_of_closed_months(spark):
     root = tempfile.mkdtemp(prefix="facts-")
     paid = settlement("a", "2025-01-12", 40, id="s1")
