@@ -4,7 +4,8 @@ A landed batch is traced to what it changes: installments whose newest version
 differs from the stored one, settlements not stored yet, and realized flows of
 either. Only the months of those rows are read in full and written anew. All
 facts are published together, and equal what a rebuild from all rows would give.
-Installments are kept as they landed and typed when read, so no value moves twice.
+Installments are kept as they landed and typed when read. Only rows that share
+an id with others are moved to be ranked; all others are copied where they are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from ..functions.dates import parse_date
 from ..operators import installments as I
 from ..operators import pnl
 from ..operators import settlements as ST
-from ..operators.keys import first_per_key
+from ..operators.keys import first_per_key, with_keys, with_repeated_keys, without_keys
 from ..sources import storage
 from ..sources.monthly_tables import MonthlyTables, month_date, month_key
 from ..sources.schemas import FEED_SCHEMAS
@@ -74,59 +75,66 @@ class _Refresh:
     def stored(self, name: str, months: set[str] | None = None) -> DataFrame:
         return self.tables.read(name, self.schemas[name], months)
 
-    def stored_with(self, name: str, ids: DataFrame, key: str) -> DataFrame:
-        """Stored rows whose ``key`` is among ``ids``: their months are found by that column alone, then read in full."""
-        if not self.tables.months(name):
-            return self.stored(name)
-        date = _columns(name)[0].alias("_date")
-        wanted = ids.select(F.col("id").alias(key)).distinct()
-        months = _months(self.stored(name).select(key, date).join(wanted, key, "left_semi"), "_date")
-        return self.stored(name, months).join(wanted, key, "left_semi")
+    def fill(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a fact that has no rows yet; returns what was written."""
+        written = self.tables.write(name, rows, *_columns(name))
+        self.changed[name] = set(written), written
+        return self.tables.rows_of(written, self.schemas[name])
 
-    def replace(self, name: str, gone: DataFrame, rows: DataFrame, months: set[str]) -> None:
+    def replace(self, name: str, gone: DataFrame | None, rows: DataFrame, months: set[str]) -> None:
         """Rewrite some months without the ids in ``gone`` and with ``rows``."""
         date, amount = _columns(name)
-        content = rows.where(month_key(date).isin(*months)) if months else rows
+        content = rows.where(month_key(date).isin(*months))
         if months & self.tables.months(name).keys():
-            left = self.stored(name, months).join(gone.select("id").distinct(), "id", "left_anti")
-            content = left.select(*self.schemas[name].names).unionByName(content)
-        self.changed[name] = months, self.tables.write(name, content, date, amount, months)
+            left = self.stored(name, months)
+            content = (left if gone is None else without_keys(left, "id", gone)).unionByName(content)
+        self.changed[name] = months, self.tables.write(name, content, date, amount) if months else {}
 
     def installments(self, name: str, feed: str) -> DataFrame:
         """Newest versions of one side that differ from what is stored."""
         due = _columns(name)[0]
-        landed = self._staged(f"landed_{feed}", I.current_installments(I.landed_versions(self.batch[feed], _SIDES[name])))
+        landed = I.landed_versions(self.batch[feed], _SIDES[name])
         if not self.tables.months(name):
-            self.replace(name, landed, landed, _months(landed, due))
-            return landed
-        known = self._staged(f"known_{feed}", self.stored_with(name, landed, "id").select(*landed.columns))
+            marked = with_repeated_keys(landed, "id")
+            newest = I.current_installments(marked.where("_marked"))
+            return self.fill(name, marked.where("NOT _marked").unionByName(newest).select(*landed.columns))
         # A landed version counts only if it ranks before the stored one; equal rows leave that in place.
-        both = known.withColumn("_known", F.lit(True)).unionByName(landed.withColumn("_known", F.lit(False)))
-        newest = first_per_key(both, ["kind", "id"], [*I.version_keys(), F.col("_known").desc()])
-        changed = self._staged(f"changed_{feed}", newest.where("NOT _known").select(*landed.columns))
-        months = _months(changed, due) | _months(known.join(changed.select("id"), "id", "left_semi"), due)
-        self.replace(name, changed, changed, months)
-        return changed
+        both = self.stored(name).withColumn("_known", F.lit(True)).unionByName(landed.withColumn("_known", F.lit(False)))
+        marked = with_repeated_keys(both, "id")
+        newest = first_per_key(marked.where("_marked"), ["kind", "id"], [*I.version_keys(), F.col("_known").desc()])
+        news = marked.where("NOT _marked").unionByName(newest).where("NOT _known")
+        changed = self._staged(f"changed_{feed}", news.select(*landed.columns, "_marked"))
+        replaced = changed.where("_marked").select("id")
+        months = _months(changed, due) | _months(with_keys(self.stored(name).select("id", due.alias("_date")), "id", replaced), "_date")
+        self.replace(name, replaced, changed.select(*landed.columns), months)
+        return changed.select(*landed.columns)
 
     def settlements(self) -> DataFrame:
         """Settlements that are not stored yet; rows with equal ids are copies."""
         name = "fact_settlements"
         landed = ST.settlement_ingest(self.batch["settlements"]).select(*self.schemas[name].names)
+        if not self.tables.months(name):
+            return self.fill(name, landed)
         new = self._staged("new_settlements", landed.join(self.stored(name).select("id"), "id", "left_anti").select(*landed.columns))
-        self.replace(name, new, new, _months(new, "paid_date"))
+        self.replace(name, None, new, _months(new, "paid_date"))
         return new
 
     def realized(self, installments: DataFrame, settlements: DataFrame) -> None:
         """Flows of new settlements, and of stored ones whose installment changed."""
         name = "fact_realized_flow"
-        concerned = self.stored_with("fact_settlements", installments, "installment_id").select(*settlements.columns)
+        if not self.tables.tables:
+            self.fill(name, ST.realized_flow(settlements, I.typed_versions(installments)).select(*ST.REALIZED_COLUMNS))
+            return
+        changed = installments.select(F.col("id").alias("installment_id"))
+        concerned = with_keys(self.stored("fact_settlements"), "installment_id", changed)
         touched = self._staged("touched_settlements", settlements.unionByName(concerned))
-        ids = touched.select(F.col("installment_id").alias("id")).distinct()
-        kept = self.stored("fact_receivables").unionByName(self.stored("fact_payables")).join(installments.select("kind", "id"), ["kind", "id"], "left_anti")
-        origins = kept.select(*installments.columns).unionByName(installments).join(ids, "id", "left_semi")
+        ids = touched.select(F.col("installment_id").alias("id"))
+        now = with_keys(installments, "id", ids)
+        stored = with_keys(self.stored("fact_receivables").unionByName(self.stored("fact_payables")), "id", ids)
+        origins = stored.join(now.select("kind", "id"), ["kind", "id"], "left_anti").select(*now.columns).unionByName(now)
         flows = self._staged("flows", ST.realized_flow(touched, I.typed_versions(origins)).select(*ST.REALIZED_COLUMNS))
-        before = self.stored(name, _months(touched, "paid_date")).join(touched.select("id"), "id", "left_semi").select(*flows.columns)
-        old, new = _row_hash(before), _row_hash(flows)
+        before = with_keys(self.stored(name, _months(touched, "paid_date")), "id", touched)
+        old, new = (_row_hash(rows).select("id", "_hash", "flow_date") for rows in (before, flows))
         differ = new.join(old, ["id", "_hash"], "left_anti").select("flow_date").union(old.join(new, ["id", "_hash"], "left_anti").select("flow_date"))
         self.replace(name, touched, flows, _months(differ, "flow_date"))
 

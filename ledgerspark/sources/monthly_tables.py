@@ -21,6 +21,9 @@ from . import storage
 
 NO_DATE = "none"
 
+# Months that a task keeps a file open for; rows of further ones are sorted first.
+OPEN_MONTHS = 120
+
 
 def month_key(date: Column | str) -> Column:
     """``yyyy-MM-01`` of a date; all null dates make up one month of their own."""
@@ -46,20 +49,23 @@ class MonthlyTables:
 
     def read(self, name: str, schema: StructType, months: set[str] | None = None) -> DataFrame:
         """The rows of a table; with ``months``, only the folders of those are read."""
-        paths = [f"{self.root}/{m['path']}" for key, m in sorted(self.months(name).items()) if months is None or key in months]
+        return self.rows_of({key: m for key, m in self.months(name).items() if months is None or key in months}, schema)
+
+    def rows_of(self, months: dict[str, dict], schema: StructType) -> DataFrame:
+        """The rows of months as ``months`` or ``write`` describe them, published or not."""
+        paths = [f"{self.root}/{m['path']}" for _, m in sorted(months.items())]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, name: str, rows: DataFrame, date: Column, amount: Column, months: set[str]) -> dict[str, dict]:
+    def write(self, name: str, rows: DataFrame, date: Column, amount: Column) -> dict[str, dict]:
         """Write the whole new content of some months; returns what is to be published for them.
 
-        Months without rows are left out. A month of any size is spread over as
-        many tasks as its size asks for.
+        Months without rows are left out. Each task writes its rows to a file
+        per month, so rows are neither moved nor sorted to be written.
         """
-        if not months:
-            return {}
         folder = f"data/{name}/{storage.unique_name()}"
         keyed = rows.withColumn("_month", month_key(date))
-        keyed.hint("rebalance", "_month").write.partitionBy("_month").parquet(f"{self.root}/{folder}")
+        self.spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_MONTHS)
+        keyed.write.partitionBy("_month").parquet(f"{self.root}/{folder}")
         written = self.spark.read.schema(keyed.schema).parquet(f"{self.root}/{folder}")
         content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
         sums = written.groupBy("_month").agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"), content.alias("checksum"))

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.installments import VERSION_COLUMNS
+from ledgerspark.operators.keys import with_keys, with_repeated_keys, without_keys
 from ledgerspark.operators.pnl import category_dimension
 from ledgerspark.plans import reports
 from ledgerspark.plans.monthly_facts import FACTS, compare_months, read_fact, update_facts
 from ledgerspark.sources import storage
 from ledgerspark.sources.feeds import Feeds
+from ledgerspark.sources.monthly_tables import MonthlyTables
 
 from .builders import installment, land, settlement
 from .conftest import data_dir
@@ -78,6 +80,55 @@ def test_installments_are_stored_once_as_they_landed(spark):
     assert [(r.id, r.due_date, float(r.total)) for r in rows.collect()] == [("a", dt.date(2025, 1, 10), 100.0)]
 
 
+def rows_moved(rows):
+    """How many rows Spark shuffles to give ``rows``."""
+    rows.collect()
+    nodes, moved = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            moved += node.metrics().apply("shuffleRecordsWritten").value()
+        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}.get(kind)
+        children = node.children()
+        nodes += [getattr(node, inner)()] if inner else [children.apply(i) for i in range(children.size())]
+    return moved
+
+
+@pytest.fixture
+def large_joins(spark):
+    """Joins as Spark plans them for tables too large to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_a_changed_row_does_not_move_its_month(spark, large_joins, monkeypatch):
+    root, moved, write = tempfile.mkdtemp(prefix="facts-"), {}, MonthlyTables.write
+
+    def counted(tables, name, rows, *args):
+        moved[name] = rows_moved(rows)
+        return write(tables, name, rows, *args)
+
+    land_feeds(spark, root, small(spark, *(installment(f"i{n}", due="2025-01-10", total=1) for n in range(300))))
+    monkeypatch.setattr(MonthlyTables, "write", counted)
+    report = land_feeds(spark, root, small(spark, installment("i7", due="2025-01-10", total=5, updated=dt.datetime(2025, 5, 1))))
+    assert [(r.rows, float(r.amount)) for r in report.collect()] == [(300, 304.0)]
+    assert moved["fact_receivables"] < 20
+
+
+def test_joins_on_few_keys_are_exact(spark, large_joins):
+    rows = spark.range(1000).selectExpr("if(id % 50 = 0, NULL, concat('k', id % 700)) AS key", "id AS n")
+    keys = spark.range(600, 2000, 3).selectExpr("if(id % 2 = 0, NULL, concat('k', id)) AS key")
+    for quick, how in ((with_keys, "left_semi"), (without_keys, "left_anti")):
+        assert sorted(r.n for r in quick(rows, "key", keys).collect()) == sorted(r.n for r in rows.join(keys, "key", how).collect())
+    alone = {r.n for r in with_repeated_keys(rows, "key").where("NOT _marked").collect()}
+    once = {r.n for r in rows.groupBy("key").agg(F.count("*").alias("c"), F.min("n").alias("n")).where("c = 1").collect()}
+    assert alone <= once and len(alone) > 0.9 * len(once)
+
+
 def test_moved_figures_of_closed_months(spark):
     root = tempfile.mkdtemp(prefix="facts-")
     paid = settlement("a", "2025-01-12", 40, id="s1")
